@@ -17,7 +17,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import helpfulness, ranking, recommendation, sampling, trends
+from revlens.operators import helpfulness, neighbors, ranking, recommendation, sampling, trends
 from revlens.plans import params, reports
 from revlens.session import configure, ensure_checkpoint_dir, work_dir
 from revlens.sources import blocks as block_source
@@ -201,6 +201,25 @@ def predict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendation.predict_scores(*_with_target(spark, tables_dir))
 
 
+# --- many users at once -----------------------------------------------------
+
+
+def recommend_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every queued recommendation request; rejected requests are reported."""
+    answers, _ = neighbors.recommend_batch(
+        _reviews(spark, tables_dir), read_table(spark, tables_dir, "rec_requests")
+    )
+    return answers
+
+
+def top_neighbors_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbors.top_neighbors_all_users(_reviews(spark, tables_dir))
+
+
+def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbors.recommend_all_users(_reviews(spark, tables_dir))
+
+
 # --- sampling and placement --------------------------------------------------
 
 

@@ -25,9 +25,10 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="revlens-test-")
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.conf.get("spark.checkpoint.dir", None) and not (
+        session.sparkContext.getCheckpointDir()
+    ):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-test-"))
     yield session
 
 
