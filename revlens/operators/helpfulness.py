@@ -90,15 +90,14 @@ def _user_groups(reviews: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_user_helpfulness(reviews: DataFrame) -> DataFrame:
-    """Peer-adjusted helpfulness of every user, including users at 0.
+def helpfulness_from_groups(groups: DataFrame) -> DataFrame:
+    """Peer-adjusted helpfulness from reviews collapsed per (user, product, score).
 
-    The reviews are first collapsed to one row per user, product and score,
-    so repeat reviews travel once; each collapsed row stands for ``n``
-    reviews with the same peer group. Columns: ``user_id, n_reviews, h_sum,
-    user_helpfulness``.
+    ``groups`` has ``user_id, product_id, score, n`` (reviews) and ``h_sum``
+    (their helpfulness sum); each row stands for ``n`` reviews with the same
+    peer group. Output: ``user_id, n_reviews, h_sum, user_helpfulness`` for
+    every user, including users at 0.
     """
-    groups = _user_groups(reviews)
     peers = groups.groupBy("product_id", "score").agg(
         (F.sum("h_sum") / F.sum("n")).alias("peer_mean")
     )
@@ -120,6 +119,16 @@ def adjusted_user_helpfulness(reviews: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_user_helpfulness(reviews: DataFrame) -> DataFrame:
+    """Peer-adjusted helpfulness of every user, including users at 0.
+
+    The reviews are first collapsed to one row per user, product and score,
+    so repeat reviews travel once. Columns: ``user_id, n_reviews, h_sum,
+    user_helpfulness``.
+    """
+    return helpfulness_from_groups(_user_groups(reviews))
+
+
 def user_helpfulness(reviews: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Peer-adjusted helpfulness of every user strictly above ``threshold``.
 
