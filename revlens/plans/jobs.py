@@ -220,6 +220,16 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.recommend_all_users(_reviews(spark, tables_dir))
 
 
+def approx_top_neighbors_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood table for all users without pairing through popular products.
+
+    Built by the class-based engine, which never pairs the reviewers of a
+    popular product one by one; its table is exact, so this approximation
+    has no error.
+    """
+    return neighbors.top_neighbors_all_users(_reviews(spark, tables_dir))
+
+
 # --- sampling and placement --------------------------------------------------
 
 
@@ -310,6 +320,18 @@ def validate_review_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+# --- command scripts -----------------------------------------------------------
+
+
+def run_command_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every command script of ``command_lines``; returns the per-line log."""
+    from revlens.plans import commands
+
+    reviews = _reviews(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "command_lines")
+    return commands.run_command_script(spark, lines, reviews, work_dir(spark, "reports"))
+
+
 # --- timing ------------------------------------------------------------------
 
 
