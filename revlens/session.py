@@ -29,9 +29,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Heap of a local session, whose executors are threads of the driver JVM.
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(master: str = "local[*]", app_name: str = "revlens", **conf: str) -> SparkSession:
     """A session for local runs and tests; clusters pass their own."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", "8")
