@@ -58,7 +58,11 @@ REJECT_REASONS = (
 
 
 def _line_entry(line: Column) -> Column:
-    """``(key, value)`` of one raw line; key is null when the line has none."""
+    """``(key, value)`` of one raw line.
+
+    Only lines of a kept key get a value; the others (profile name, summary,
+    the long review text) are never split or trimmed.
+    """
     head = F.substring_index(line, ":", 1)
     key = F.get(F.split(head, "/"), 1)
     pieces = F.split(line, ":")
@@ -66,7 +70,15 @@ def _line_entry(line: Column) -> Column:
     value = F.array_join(
         F.transform(rest, lambda p: F.regexp_replace(p, _EDGE_CONTROL, "")), ""
     )
-    return F.struct(key.alias("key"), value.alias("value"))
+    kept = key.isin(list(KEPT_KEYS))
+    return F.struct(key.alias("key"), F.when(kept, value).alias("value"))
+
+
+def line_entries(body: Column | str = "body") -> Column:
+    """The ``(key, value)`` entries of a record's kept-key lines, in order."""
+    text = F.col(body) if isinstance(body, str) else body
+    entries = F.transform(F.split(text, "\n"), _line_entry)
+    return F.filter(entries, lambda e: e["value"].isNotNull())
 
 
 def _valid_votes(value: Column) -> Column:
@@ -93,14 +105,13 @@ def _has_key(raw_key: str):
     return predicate
 
 
-def parsed_fields(body: Column | str = "body") -> Column:
+def fields_from_entries(entries: Column | str = "_entries") -> Column:
     """Struct of the last valid raw value of each kept key (null if absent).
 
     Fields: ``productId``, ``userId``, ``score``, ``time`` as raw strings and
     ``helpfulness`` as the percentage of the last valid votes line.
     """
-    text = F.col(body) if isinstance(body, str) else body
-    entries = F.transform(F.split(text, "\n"), _line_entry)
+    entries = F.col(entries) if isinstance(entries, str) else entries
     fields = []
     for raw_key in ("productId", "userId", "score", "time"):
         last = F.try_element_at(F.filter(entries, _has_key(raw_key)), F.lit(-1))
@@ -113,6 +124,39 @@ def parsed_fields(body: Column | str = "body") -> Column:
     return F.struct(*fields)
 
 
+def parsed_fields(body: Column | str = "body") -> Column:
+    """``fields_from_entries`` of a record column in one expression."""
+    return fields_from_entries(line_entries(body))
+
+
+FIELD_NAMES = ("productId", "userId", "score", "time", "helpfulness")
+
+
+def with_parsed(frame, body: str = "body"):
+    """``frame`` with the parsed struct ``_f`` and the drop reason ``reason``.
+
+    Evaluated in stages so each expensive step runs once per record: the
+    kept lines are extracted once, the five values are computed once as flat
+    columns, and the struct is then assembled from those columns. The result
+    passes through a one-row ``inline``: a filter on ``reason`` (keeping or
+    quarantining records) cannot be pushed beneath a generator, so the
+    optimizer never copies the whole parse into the filter condition.
+    """
+    staged = frame.withColumn("_entries", line_entries(body))
+    fields = fields_from_entries("_entries")
+    flat = staged.select(
+        *[F.col(c) for c in frame.columns],
+        *[fields[name].alias(f"_f_{name}") for name in FIELD_NAMES],
+    )
+    packed = flat.select(
+        *[F.col(c) for c in frame.columns],
+        F.struct(*[F.col(f"_f_{name}").alias(name) for name in FIELD_NAMES]).alias("_f"),
+    )
+    judged = packed.withColumn("reason", reject_reason(F.col("_f")))
+    columns = [*frame.columns, "_f", "reason"]
+    return judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
 def reject_reason(fields: Column) -> Column:
     """First reason a parsed record is dropped, or null when it is complete."""
     score_ok = F.coalesce(fields["score"].rlike(DECIMAL_PATTERN), F.lit(False)) & fields[

@@ -305,19 +305,19 @@ def helpfulness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_review_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw records, write kept and quarantined ones, return the kept table."""
     configure(spark)
-    blocks = read_table(spark, tables_dir, "review_blocks")
+    blocks = block_source.spread_records(read_table(spark, tables_dir, "review_blocks"))
     out = work_dir(spark, "ingest")
-    block_source.ingest_with_quarantine(blocks, f"{out}/reviews", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/reviews")
+    block_source.ingest_with_quarantine(blocks, out)
+    return block_source.read_kept(spark, out)
 
 
 def validate_review_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine table of every dropped raw record with its reason."""
     configure(spark)
-    blocks = read_table(spark, tables_dir, "review_blocks")
+    blocks = block_source.spread_records(read_table(spark, tables_dir, "review_blocks"))
     out = work_dir(spark, "ingest")
-    block_source.ingest_with_quarantine(blocks, f"{out}/reviews", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    block_source.ingest_with_quarantine(blocks, out)
+    return block_source.read_quarantine(spark, out)
 
 
 # --- command scripts -----------------------------------------------------------

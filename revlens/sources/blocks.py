@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.records import parsed_fields, reject_reason, typed_review_columns
+from revlens.functions.records import typed_review_columns, with_parsed
 
 SOURCE_COLUMNS = ("src_file", "src_offset", "received_at")
 TYPED_COLUMNS = ("user_id", "product_id", "score", "review_time", "helpfulness")
@@ -20,8 +20,7 @@ TYPED_COLUMNS = ("user_id", "product_id", "score", "review_time", "helpfulness")
 
 def parse_blocks(blocks: DataFrame, body: str = "body") -> DataFrame:
     """Attach the parsed struct ``_f`` and the drop reason ``reason`` to each record."""
-    with_fields = blocks.withColumn("_f", parsed_fields(body))
-    return with_fields.withColumn("reason", reject_reason(F.col("_f")))
+    return with_parsed(blocks, body)
 
 
 def typed_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = SOURCE_COLUMNS) -> DataFrame:
@@ -31,6 +30,20 @@ def typed_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = SOURCE_COLUMNS)
     )
 
 
+def spread_records(blocks: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the cluster before parsing.
+
+    Parsing costs far more than moving the raw text, so when the scan yields
+    fewer partitions than the cluster has cores (a few large files or row
+    groups), the records are redistributed first. A scan of many files is
+    left as it is.
+    """
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    if blocks.rdd.getNumPartitions() < cores:
+        return blocks.repartition(cores)
+    return blocks
+
+
 def ingest_review_blocks(blocks: DataFrame) -> DataFrame:
     """Typed review rows of every complete record; repeats are kept.
 
@@ -57,25 +70,44 @@ def reject_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def ingest_with_quarantine(
-    blocks: DataFrame, reviews_path: str, quarantine_path: str
-) -> dict[str, int]:
-    """Write kept records to ``reviews_path`` and dropped ones to ``quarantine_path``.
+def ingest_with_quarantine(blocks: DataFrame, out_dir: str) -> dict[str, int]:
+    """Parse once and write kept and rejected records in one pass.
 
-    The parsed frame is written once per output from the same projection.
-    Returns the number of records per outcome (``kept`` and each reason),
-    counted from the written tables.
+    The output under ``out_dir`` is partitioned by ``outcome``: ``kept`` rows
+    carry the typed fields, ``rejected`` rows the reason and the unchanged
+    body (the quarantine). Returns the number of records per outcome and
+    reason, counted from the written table.
     """
     parsed = parse_blocks(blocks)
-    typed_from_parsed(parsed).write.mode("overwrite").parquet(reviews_path)
+    rejected = F.col("reason").isNotNull()
     (
-        parsed.where(F.col("reason").isNotNull())
-        .select(*SOURCE_COLUMNS, "reason", "body")
+        parsed.select(
+            *SOURCE_COLUMNS,
+            *typed_review_columns(F.col("_f")),
+            "reason",
+            F.when(rejected, F.col("body")).alias("body"),
+            F.when(rejected, F.lit("rejected")).otherwise(F.lit("kept")).alias("outcome"),
+        )
         .write.mode("overwrite")
-        .parquet(quarantine_path)
+        .partitionBy("outcome")
+        .parquet(out_dir)
     )
     spark = blocks.sparkSession
-    counts = {"kept": spark.read.parquet(reviews_path).count()}
-    for row in reject_counts(spark.read.parquet(quarantine_path)).collect():
+    counts = {}
+    for row in reject_counts(
+        spark.read.parquet(out_dir).select(F.coalesce("reason", F.lit("kept")).alias("reason"))
+    ).collect():
         counts[row["reason"]] = row["n_records"]
     return counts
+
+
+def read_kept(spark, out_dir: str) -> DataFrame:
+    """Typed review rows written by ``ingest_with_quarantine``."""
+    return spark.read.parquet(f"{out_dir}/outcome=kept").select(*SOURCE_COLUMNS, *TYPED_COLUMNS)
+
+
+def read_quarantine(spark, out_dir: str) -> DataFrame:
+    """Rejected records written by ``ingest_with_quarantine``."""
+    return spark.read.parquet(f"{out_dir}/outcome=rejected").select(
+        *SOURCE_COLUMNS, "reason", "body"
+    )
