@@ -63,8 +63,8 @@ def test_recommend(reviews):
 
 def test_engine_agrees_on_golden(reviews, spark):
     groups = recommendation.rating_groups(reviews)
-    for hot in (1, 2, 100):
-        table = neighbors.neighbor_table(groups, spark.createDataFrame([("U1",)], "user_id string"), 1000, hot)
+    for budget in (0, 2, 100):
+        table = neighbors.neighbor_table(groups, spark.createDataFrame([("U1",)], "user_id string"), 1000, budget)
         got = sorted(((r.neighbor_id, round(r.similarity, 6)) for r in table.collect()), key=lambda x: (-x[1], x[0]))
         assert got == [("U3", 1.0), ("U4", 1.0), ("U2", 0.997054), ("U6", 0.948683)]
 
