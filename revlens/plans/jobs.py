@@ -17,12 +17,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import helpfulness, neighbors, ranking, recommendation, sampling, trends
+from revlens.operators import catalogue, helpfulness, neighbors, ranking, recommendation, sampling, trends
 from revlens.plans import params, reports
 from revlens.session import configure, ensure_checkpoint_dir, work_dir
 from revlens.sources import blocks as block_source
 from revlens.sources.csv import read_csv, write_csv
-from revlens.sources.reviews import complete_reviews, load_reviews, read_table
+from revlens.functions.columns import helpfulness_pct
+from revlens.sources.reviews import complete_reviews, drop_incomplete, load_reviews, read_table
 
 #: Year range and month year of the demonstration trend jobs.
 TREND_YEARS = (2005, 2010)
@@ -74,6 +75,20 @@ def sampled_rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.rank_products(sample)
 
 
+def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-product activity, distinct reviewers and score spread."""
+    return catalogue.product_review_summary(_reviews(spark, tables_dir))
+
+
+def helpfulness_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean percent helpfulness per star score, with votes counted from the staged rows."""
+    configure(spark)
+    staged = drop_incomplete(read_table(spark, tables_dir, "reviews")).withColumn(
+        "helpfulness", helpfulness_pct("helpful_votes", "total_votes")
+    )
+    return catalogue.helpfulness_by_score(staged)
+
+
 # --- helpfulness -------------------------------------------------------------
 
 
