@@ -218,7 +218,8 @@ def predict_scores(
     """Predicted score of every product ``user`` has not reviewed but a neighbour has.
 
     Columns ``product_id, prediction``; empty when ``user`` has no
-    neighbours. Predictions are not clamped to the score range.
+    neighbours. Predictions are not clamped to the score range; when every
+    neighbour's similarity is 0 the prediction is undefined (null).
     """
     groups = rating_groups(reviews)
     neighbors = top_neighbors(reviews, user, k, min_common)
@@ -238,7 +239,7 @@ def predict_scores(
         )
     )
     return contributions.groupBy("product_id").agg(
-        (target_mean + F.sum("part") / total_sim).alias("prediction")
+        (target_mean + F.try_divide(F.sum("part"), total_sim)).alias("prediction")
     )
 
 

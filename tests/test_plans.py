@@ -50,3 +50,21 @@ def test_scan_reads_only_needed_columns(reviews):
 def test_per_year_top_k_has_partial_limit(reviews):
     plan = _plan(ranking.rank_products_by_year(reviews))
     assert "WindowGroupLimit" in plan
+
+
+def test_no_cross_joins(reviews, spark):
+    from revlens.operators import neighbors, sampling
+
+    groups = recommendation.rating_groups(reviews)
+    frames = [
+        ranking.bayesian_scores(reviews),
+        ranking.rank_products_by_year(reviews),
+        helpfulness.user_review_summary(reviews),
+        recommendation.predict_scores(reviews, reviews.first()["user_id"]),
+        neighbors.neighbor_table(groups, None, 50, 100),
+        neighbors.predictions(groups, neighbors.neighbor_table(groups, None, 50, 100)),
+        sampling.sample_reviews(reviews, 0.5, 1),
+    ]
+    for df in frames:
+        plan = _plan(df)
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
