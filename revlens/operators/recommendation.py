@@ -245,16 +245,23 @@ def predict_scores(
 
 def recommend(
     reviews: DataFrame,
-    user: str,
+    user: str | None = None,
     k: int = DEFAULT_NEIGHBORS,
     min_common: int = DEFAULT_MIN_COMMON,
     limit: int = DEFAULT_LIMIT,
+    seed: int | None = None,
 ) -> DataFrame:
     """The ``limit`` best predictions for ``user``; unknown users raise ``ValueError``.
 
-    Ordered and cut on the prediction rounded half-up to six decimals, ties
-    to the smaller product id.
+    Without a user, the author of one random review is chosen (frequent
+    reviewers are likelier; ``seed`` repeats the draw). Ordered and cut on
+    the prediction rounded half-up to six decimals, ties to the smaller
+    product id.
     """
+    if user is None:
+        from revlens.operators.sampling import pick_random_user
+
+        user = pick_random_user(reviews, seed).first()["user_id"]
     require_user(reviews, user)
     return (
         predict_scores(reviews, user, k, min_common)

@@ -30,6 +30,22 @@ def typed_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = SOURCE_COLUMNS)
     )
 
 
+def cast_reviews(raw: DataFrame) -> DataFrame:
+    """Typed review columns from raw string fields.
+
+    ``raw`` has ``userId, productId, score, time`` as strings and
+    ``helpfulness`` as a percentage; score becomes a double and time a long
+    (null when not a number), ids stay as they are.
+    """
+    return raw.select(
+        F.col("userId").alias("user_id"),
+        F.col("productId").alias("product_id"),
+        F.col("score").try_cast("double").alias("score"),
+        F.col("time").try_cast("long").alias("review_time"),
+        F.col("helpfulness").cast("int").alias("helpfulness"),
+    )
+
+
 def spread_records(blocks: DataFrame) -> DataFrame:
     """Spread a narrow scan over the cluster before parsing.
 
