@@ -152,9 +152,9 @@ def with_parsed(frame, body: str = "body"):
         *[F.col(c) for c in frame.columns],
         F.struct(*[F.col(f"_f_{name}").alias(name) for name in FIELD_NAMES]).alias("_f"),
     )
-    judged = packed.withColumn("reason", reject_reason(F.col("_f")))
+    checked = packed.withColumn("reason", reject_reason(F.col("_f")))
     columns = [*frame.columns, "_f", "reason"]
-    return judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+    return checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
 
 
 def reject_reason(fields: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revlens.functions.columns import round_half_up, utc_month, utc_year
 from revlens.operators import helpfulness, neighbors, ranking, trends
+from revlens.operators.recommendation import rating_groups
 from revlens.sources.blocks import ingest_review_blocks
 from revlens.sources.reviews import complete_reviews
 from revlens.streaming import sinks
@@ -257,8 +258,10 @@ def run_recommend_requests(
     its own answers and no request is answered twice.
     """
 
+    groups = neighbors.materialized(rating_groups(reviews))
+
     def answer(df: DataFrame, batch_id: int) -> None:
-        answers, rejected = neighbors.recommend_batch(reviews, df)
+        answers, rejected = neighbors.recommend_batch(reviews, df, groups=groups)
         sinks.write_appends(answers, f"{out_dir}/answers", batch_id)
         sinks.write_appends(rejected, f"{out_dir}/rejected", batch_id)
 
