@@ -65,7 +65,7 @@ def parse_commands(lines: DataFrame) -> DataFrame:
     return lines.withColumn("tokens", tokens).withColumn("op", op).withColumn("problem", problem)
 
 
-def _bound(token: str) -> int | None:
+def year_bound(token: str) -> int | None:
     return int(token) if token.isdigit() else None
 
 
@@ -87,7 +87,7 @@ def _run(reviews: DataFrame, tokens: list[str], out_dir: str, seed: int) -> tupl
         rows = reports.recommend_random_user(reviews, path, seed=seed)
         return path, rows, "recommendations for a random user"
     if op == "evolutionY":
-        begin, end, products = _bound(tokens[1]), _bound(tokens[2]), tokens[3:]
+        begin, end, products = year_bound(tokens[1]), year_bound(tokens[2]), tokens[3:]
         name = "_".join(products)
         tmp = f"{out_dir}/PY_{name}_YEARS_{tokens[1]}_{tokens[2]}.csv"
         rows, (b, e) = reports.yearly_trend_report(reviews, products, tmp, begin, end)

@@ -15,7 +15,6 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.operators import catalogue, helpfulness, neighbors, ranking, recommendation, sampling, trends
 from revlens.plans import params, reports
@@ -376,4 +375,3 @@ def benchmark_run(spark: SparkSession, tables_dir: str, factor: float = 2.0) ->
     return spark.createDataFrame(timings, "step string, seconds double, n_rows long")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
