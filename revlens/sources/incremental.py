@@ -10,6 +10,11 @@ aggregation. A newest delivery that does not parse is kept in the log as a
 tombstone and removes the key from the table, and because the newest
 delivery always wins, applying the deliveries again, in any order, yields the
 same table.
+
+``compact`` bounds the cost of reading the table as deliveries accumulate:
+it writes the newest row of every key (tombstones included) as a numbered
+snapshot together with the deliveries it covers, and ``current_table`` then
+reads the newest snapshot plus only the deliveries committed after it.
 """
 
 from __future__ import annotations
@@ -58,14 +63,62 @@ def committed_deliveries(spark: SparkSession, state_dir: str) -> set[str]:
     return {str(r["delivery"]) for r in rows}
 
 
-def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The keyed typed review table: the newest parsed delivery of every key."""
+def _read_log(spark: SparkSession, state_dir: str) -> DataFrame:
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_dir}/log")
+        log = spark.read.parquet(f"{state_dir}/log")
+        return log.withColumn("delivery", F.col("delivery").cast("string"))
     except Exception:
-        log = spark.createDataFrame([], LOG_SCHEMA)
+        return spark.createDataFrame([], f"{LOG_SCHEMA}, delivery string")
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
+    try:
+        row = spark.read.parquet(f"{state_dir}/snapshot_covers").agg(F.max("snapshot")).first()
+    except Exception:
+        return None
+    return row[0]
+
+
+def _newest_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Newest delivery of every key, tombstones included."""
+    log = _read_log(spark, state_dir)
+    snapshot = _latest_snapshot(spark, state_dir)
+    if snapshot is not None:
+        covered = spark.read.parquet(f"{state_dir}/snapshot_covers").where(
+            F.col("snapshot") == snapshot
+        ).select("delivery")
+        base = spark.read.parquet(f"{state_dir}/snapshot/snapshot={snapshot}")
+        log = base.unionByName(
+            log.join(covered, "delivery", "left_anti").drop("delivery"), allowMissingColumns=True
+        )
+    else:
+        log = log.drop("delivery")
     values = [c for c in log.columns if c not in KEY]
     newest = log.groupBy(*KEY).agg(F.max_by(F.struct(*values), F.col("received_at")).alias("_v"))
-    return newest.where(F.col("_v.parsed")).select(
-        *KEY, "_v.received_at", *[f"_v.{c}" for c in TYPED_COLUMNS]
+    return newest.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The keyed typed review table: the newest parsed delivery of every key."""
+    return _newest_rows(spark, state_dir).where(F.col("parsed")).select(
+        *KEY, "received_at", *TYPED_COLUMNS
+    )
+
+
+def compact(spark: SparkSession, state_dir: str) -> int:
+    """Write a new snapshot of the keyed table; returns its number.
+
+    The snapshot holds the newest row of every key, tombstones included, and
+    lists the committed deliveries it covers. Older snapshots and the log
+    stay as they are, so a reader that started earlier is not disturbed.
+    """
+    previous = _latest_snapshot(spark, state_dir)
+    number = 0 if previous is None else previous + 1
+    covered = sorted(committed_deliveries(spark, state_dir))
+    _newest_rows(spark, state_dir).write.mode("overwrite").parquet(
+        f"{state_dir}/snapshot/snapshot={number}"
     )
+    spark.createDataFrame([(number, d) for d in covered], "snapshot long, delivery string").write.mode(
+        "append"
+    ).parquet(f"{state_dir}/snapshot_covers")
+    return number
