@@ -22,7 +22,14 @@ from revlens.session import configure, ensure_checkpoint_dir, work_dir
 from revlens.sources import blocks as block_source
 from revlens.sources.csv import read_csv, write_csv
 from revlens.functions.columns import helpfulness_pct
-from revlens.sources.reviews import complete_reviews, drop_incomplete, load_reviews, read_table
+from revlens.sources.reviews import (
+    ROW_KEY,
+    complete_reviews,
+    drop_incomplete,
+    load_reviews,
+    load_reviews_with_row_key,
+    read_table,
+)
 
 #: Year range and month year of the demonstration trend jobs.
 TREND_YEARS = (2005, 2010)
@@ -70,8 +77,7 @@ def rank_products_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quick top-20 ranking computed on a seeded 10% sample of the reviews."""
-    sample = sampling.sample_reviews(_reviews(spark, tables_dir), 0.1, DEFAULT_SEED)
-    return ranking.rank_products(sample)
+    return ranking.rank_products(sample_reviews(spark, tables_dir))
 
 
 def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +258,10 @@ def replicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.sample_reviews(_reviews(spark, tables_dir), 0.1, DEFAULT_SEED)
+    """Seeded 10% sample drawn per stored row: a narrow filter, no shuffle."""
+    configure(spark)
+    keyed = load_reviews_with_row_key(spark, tables_dir)
+    return sampling.sample_reviews(keyed, 0.1, DEFAULT_SEED, row_key=list(ROW_KEY))
 
 
 def pick_random_user(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,3 +63,21 @@ def test_rebalance_keeps_content_and_evens_sizes(reviews):
     sizes = spread.groupBy(F.spark_partition_id()).count().collect()
     counts = [r["count"] for r in sizes]
     assert len(counts) == 4 and max(counts) - min(counts) <= 0.01 * sum(counts)
+
+
+def test_keyed_sample_is_narrow_and_repeatable(spark, tables):
+    from revlens.sources.reviews import ROW_KEY, load_reviews_with_row_key
+
+    keyed = load_reviews_with_row_key(spark, tables["odd"])
+    first = sampling.sample_reviews(keyed, 0.1, 7, row_key=list(ROW_KEY))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        again = _bag(sampling.sample_reviews(load_reviews_with_row_key(spark, tables["odd"]), 0.1, 7, row_key=list(ROW_KEY)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert _bag(first) == again
+    n = keyed.count()
+    assert abs(sum(again.values()) - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 10
+    assert first.columns == ["user_id", "product_id", "score", "review_time", "helpfulness"]
