@@ -18,9 +18,9 @@ counts ``c``, sums ``sx`` and sums of squares ``sxx``, a product contributes
 ``sx_t * sx_v`` to ``sum(x*y)``, ``c_v * sxx_t`` to ``sum(x*x)`` and
 ``c_t * sxx_v`` to ``sum(y*y)``. So reviews are collapsed per user and
 product first (partial aggregation on the map side), and the target's few
-rows meet the collapsed table in one join on product id. Everything stays in
-Spark; the only values that reach the driver are the existence check and,
-for a random user, one id.
+rows meet the collapsed co-reviews in one join on product id. Everything
+stays in Spark; the only values that reach the driver are the existence
+check and, for a random user, one id.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import round_half_up
+from revlens.session import ensure_checkpoint_dir
 
 #: Neighbourhood size.
 DEFAULT_NEIGHBORS = 1000
@@ -120,15 +121,24 @@ def co_rating_pairs(
     )
 
 
-def _target_groups(groups: DataFrame, user: str) -> DataFrame:
-    return groups.where(F.col("user_id") == F.lit(user)).select(
-        "product_id",
-        F.col("c").alias("tc"),
-        F.col("sx").alias("tsx"),
-        F.col("sxx").alias("tsxx"),
+def target_groups(reviews: DataFrame, user: str) -> DataFrame:
+    """The target's reviews collapsed per product: ``product_id, tc, tsx, tsxx``."""
+    return (
+        reviews.where(F.col("user_id") == F.lit(user))
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("tc"),
+            F.sum("score").alias("tsx"),
+            F.sum(F.col("score") * F.col("score")).alias("tsxx"),
+        )
     )
 
 
+def _materialized(frame: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def similarity_from_sums(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Column:
     """Cosine over co-rated pairs; null when the denominator is zero."""
     denominator = F.sqrt(sxx * syy)
@@ -136,16 +146,25 @@ def similarity_from_sums(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Colum
 
 
 def user_similarity(
-    reviews: DataFrame, user: str, min_common: int = DEFAULT_MIN_COMMON
+    reviews: DataFrame,
+    user: str,
+    min_common: int = DEFAULT_MIN_COMMON,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Cosine similarity of every co-reviewing user to ``user``.
 
     Columns ``user_id, similarity, n_pairs``; users with an undefined
     similarity (zero denominator) are left out. One shared rating gives 1.0.
+    Only reviews of the target's products are aggregated: they are cut out
+    by a semi join before the per (user, product) collapse. ``target`` may
+    pass the target's groups when they are already computed.
     """
-    groups = rating_groups(reviews)
-    target = _target_groups(groups, user)
-    joined = groups.where(F.col("user_id") != F.lit(user)).join(target, "product_id")
+    if target is None:
+        target = target_groups(reviews, user)
+    others = reviews.where(F.col("user_id") != F.lit(user)).join(
+        target.select("product_id"), "product_id", "left_semi"
+    )
+    joined = rating_groups(others).join(target, "product_id")
     sums = joined.groupBy("user_id").agg(
         F.sum(F.col("tsx") * F.col("sx")).alias("sxy"),
         F.sum(F.col("c") * F.col("tsxx")).alias("sxx"),
@@ -170,13 +189,14 @@ def top_neighbors(
     user: str,
     k: int = DEFAULT_NEIGHBORS,
     min_common: int = DEFAULT_MIN_COMMON,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` users most similar to ``user``; ties to the larger user id.
 
     Ordered on the unrounded similarity. Columns ``user_id, similarity``.
     """
     return (
-        user_similarity(reviews, user, min_common)
+        user_similarity(reviews, user, min_common, target)
         .orderBy(F.desc("similarity"), F.desc("user_id"))
         .limit(k)
         .select("user_id", "similarity")
@@ -220,18 +240,21 @@ def predict_scores(
     Columns ``product_id, prediction``; empty when ``user`` has no
     neighbours. Predictions are not clamped to the score range; when every
     neighbour's similarity is 0 the prediction is undefined (null).
+
+    The review table is read three times in all: once for the target's few
+    rows (written once and reused), once for the co-reviews of the target's
+    products, and once for the neighbours' reviews, which a broadcast semi
+    join of the at most ``k`` neighbours cuts out before they are collapsed.
     """
-    groups = rating_groups(reviews)
-    neighbors = top_neighbors(reviews, user, k, min_common)
+    target = _materialized(target_groups(reviews, user))
+    neighbors = _materialized(top_neighbors(reviews, user, k, min_common, target))
     total_sim = neighbors.agg(F.sum("similarity")).scalar()
-    target_mean = (
-        groups.where(F.col("user_id") == F.lit(user)).agg(F.sum("sx") / F.sum("c")).scalar()
-    )
-    mine = groups.join(F.broadcast(neighbors), "user_id")
+    target_mean = target.agg(F.sum("tsx") / F.sum("tc")).scalar()
+    theirs = reviews.join(F.broadcast(neighbors.select("user_id")), "user_id", "left_semi")
+    mine = rating_groups(theirs).join(F.broadcast(neighbors), "user_id")
     means = mine.groupBy("user_id").agg((F.sum("sx") / F.sum("c")).alias("mean_v"))
-    seen = groups.where(F.col("user_id") == F.lit(user)).select("product_id")
     contributions = (
-        mine.join(seen, "product_id", "left_anti")
+        mine.join(target.select("product_id"), "product_id", "left_anti")
         .join(means, "user_id")
         .select(
             "product_id",
