@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import round_half_up
+from revlens.session import materialize
 
 DEFAULT_THRESHOLD = 0
 DEFAULT_LIMIT = 20
@@ -123,10 +124,11 @@ def adjusted_user_helpfulness(reviews: DataFrame) -> DataFrame:
     """Peer-adjusted helpfulness of every user, including users at 0.
 
     The reviews are first collapsed to one row per user, product and score,
-    so repeat reviews travel once. Columns: ``user_id, n_reviews, h_sum,
+    so repeat reviews travel once, and the collapsed table is written once
+    because three branches read it. Columns: ``user_id, n_reviews, h_sum,
     user_helpfulness``.
     """
-    return helpfulness_from_groups(_user_groups(reviews))
+    return helpfulness_from_groups(materialize(_user_groups(reviews)))
 
 
 def user_helpfulness(reviews: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -170,11 +172,13 @@ def user_review_summary(reviews: DataFrame) -> DataFrame:
     helpfulness are kept. Built from the (user, product, score) collapse, so
     the review table is shuffled once for all of it.
     """
-    groups = reviews.groupBy("user_id", "product_id", "score").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("helpfulness").alias("h_sum"),
-        F.min("review_time").alias("t_min"),
-        F.max("review_time").alias("t_max"),
+    groups = materialize(
+        reviews.groupBy("user_id", "product_id", "score").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("helpfulness").alias("h_sum"),
+            F.min("review_time").alias("t_min"),
+            F.max("review_time").alias("t_max"),
+        )
     )
     peers = groups.groupBy("product_id", "score").agg(
         (F.sum("h_sum") / F.sum("n")).alias("peer_mean")

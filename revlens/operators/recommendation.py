@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import round_half_up
-from revlens.session import ensure_checkpoint_dir
+from revlens.session import materialize
 
 #: Neighbourhood size.
 DEFAULT_NEIGHBORS = 1000
@@ -134,11 +134,6 @@ def target_groups(reviews: DataFrame, user: str) -> DataFrame:
     )
 
 
-def _materialized(frame: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint(eager=True)
-
-
 def similarity_from_sums(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Column:
     """Cosine over co-rated pairs; null when the denominator is zero."""
     denominator = F.sqrt(sxx * syy)
@@ -246,8 +241,8 @@ def predict_scores(
     products, and once for the neighbours' reviews, which a broadcast semi
     join of the at most ``k`` neighbours cuts out before they are collapsed.
     """
-    target = _materialized(target_groups(reviews, user))
-    neighbors = _materialized(top_neighbors(reviews, user, k, min_common, target))
+    target = materialize(target_groups(reviews, user))
+    neighbors = materialize(top_neighbors(reviews, user, k, min_common, target))
     total_sim = neighbors.agg(F.sum("similarity")).scalar()
     target_mean = target.agg(F.sum("tsx") / F.sum("tc")).scalar()
     theirs = reviews.join(F.broadcast(neighbors.select("user_id")), "user_id", "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import utc_month, utc_year, year_range_filter, year_start_epoch
+from revlens.session import materialize
 
 
 def with_calendar(reviews: DataFrame) -> DataFrame:
@@ -167,13 +168,15 @@ def trend_batch(reviews: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
 
     Reviews are first reduced to one row per product and month, so a product
     with millions of reviews becomes at most twelve rows a year before it
-    meets the requests; the request side is joined on product id.
+    meets the requests; the request side is joined on product id. Both the
+    request products and the monthly table are written once, since the
+    check, the yearly and the monthly answers all read them.
 
     Returns ``(answers, rejected)``: answers ``request_id, product_id,
     period, avg_score`` and rejected ``request_id, unknown_products``.
     """
-    wanted = _request_products(requests)
-    monthly = (
+    wanted = materialize(_request_products(requests))
+    monthly = materialize(
         with_calendar(reviews.join(wanted.select("product_id").distinct(), "product_id", "left_semi"))
         .groupBy("product_id", "year", "month")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: adaptive execution (runtime broadcast choice,
 #: partition coalescing and skew-join splitting) and UTC for any timestamp
@@ -71,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint root if unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once to the shared checkpoint directory and read it from there.
+
+    For intermediates that several branches of one job read: without it each
+    branch would rescan and re-aggregate its input. The checkpoint also cuts
+    the lineage, so a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)
