@@ -73,12 +73,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` once to the shared checkpoint directory and read it from there.
+def materialize(frame: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``frame`` once as a Parquet table under the shared checkpoint root
+    and read it from there.
 
     For intermediates that several branches of one job read: without it each
-    branch would rescan and re-aggregate its input. The checkpoint also cuts
-    the lineage, so a lost executor costs a re-read, not a recomputation.
+    branch would rescan and re-aggregate its input. The written table cuts
+    the lineage, so a lost executor costs a re-read, not a recomputation; it
+    is columnar and compressed, and its file sizes give adaptive execution
+    real statistics for the joins that follow.
     """
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    spark = frame.sparkSession
+    path = work_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.parquet(path)
