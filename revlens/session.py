@@ -7,6 +7,7 @@ cluster's shared checkpoint directory for tables a job writes for itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,17 @@ def build_session(master: str = "local[*]", app_name: str = "revlens", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    raises when neither is set, since a machine-local folder would not
-    survive the loss of an executor.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    A local session without either gets a fresh local folder; on a cluster
+    this raises instead, since a machine-local folder would not survive the
+    loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -69,8 +74,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint root if unset."""
+    root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(root)
 
 
 def materialize(frame: DataFrame, name: str = "stage") -> DataFrame:
