@@ -229,6 +229,7 @@ def predict_scores(
     user: str,
     k: int = DEFAULT_NEIGHBORS,
     min_common: int = DEFAULT_MIN_COMMON,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Predicted score of every product ``user`` has not reviewed but a neighbour has.
 
@@ -240,9 +241,11 @@ def predict_scores(
     rows (written once and reused), once for the co-reviews of the target's
     products, and once for the neighbours' reviews, which a broadcast semi
     join of the at most ``k`` neighbours cuts out before they are collapsed.
+    ``target`` may pass the target's written groups.
     """
-    target = materialize(target_groups(reviews, user))
-    neighbors = materialize(top_neighbors(reviews, user, k, min_common, target))
+    if target is None:
+        target = materialize(target_groups(reviews, user), small=True)
+    neighbors = materialize(top_neighbors(reviews, user, k, min_common, target), small=True)
     total_sim = neighbors.agg(F.sum("similarity")).scalar()
     target_mean = target.agg(F.sum("tsx") / F.sum("tc")).scalar()
     theirs = reviews.join(F.broadcast(neighbors.select("user_id")), "user_id", "left_semi")
@@ -280,9 +283,11 @@ def recommend(
         from revlens.operators.sampling import pick_random_user
 
         user = pick_random_user(reviews, seed).first()["user_id"]
-    require_user(reviews, user)
+    target = materialize(target_groups(reviews, user), small=True)
+    if target.isEmpty():
+        raise ValueError(f"unknown user_id: {user!r}")
     return (
-        predict_scores(reviews, user, k, min_common)
+        predict_scores(reviews, user, k, min_common, target)
         .orderBy(F.desc(round_half_up("prediction")), F.asc("product_id"))
         .limit(limit)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import catalogue, helpfulness, neighbors, ranking, recommendation, sampling, trends
 from revlens.plans import params, reports
-from revlens.session import configure, ensure_checkpoint_dir, work_dir
+from revlens.session import configure, materialize, work_dir
 from revlens.sources import blocks as block_source
 from revlens.sources.csv import read_csv, write_csv
 from revlens.functions.columns import helpfulness_pct
@@ -362,8 +362,8 @@ def benchmark_run(spark: SparkSession, tables_dir: str, factor: float = 2.0) ->
     """Load, enlarge by ``factor``, repartition, then time ranking and one recommendation.
 
     Returns one row per step: ``step, seconds, n_rows``. Each step runs to
-    completion; the enlarged table is checkpointed so the analyses start from
-    materialised data, as they would from a stored table.
+    completion; the enlarged table is written once, so the analyses start
+    from stored data.
     """
     configure(spark)
     timings = []
@@ -375,8 +375,7 @@ def benchmark_run(spark: SparkSession, tables_dir: str, factor: float = 2.0) ->
 
     reviews = load_reviews(spark, tables_dir)
     timed("load", reviews)
-    ensure_checkpoint_dir(spark)
-    enlarged = sampling.rebalance(sampling.replicate_reviews(reviews, factor), 4).checkpoint()
+    enlarged = materialize(sampling.rebalance(sampling.replicate_reviews(reviews, factor), 4))
     timed("resize_and_repartition", enlarged)
     timed("rank", ranking.rank_products(enlarged))
     user = params.busiest_user(enlarged)

@@ -79,17 +79,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-def materialize(frame: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``frame`` once as a Parquet table under the shared checkpoint root
-    and read it from there.
+def materialize(frame: DataFrame, name: str = "stage", small: bool = False) -> DataFrame:
+    """Write ``frame`` once under the shared checkpoint root and read it from there.
 
     For intermediates that several branches of one job read: without it each
-    branch would rescan and re-aggregate its input. The written table cuts
-    the lineage, so a lost executor costs a re-read, not a recomputation; it
-    is columnar and compressed, and its file sizes give adaptive execution
-    real statistics for the joins that follow.
+    branch would rescan and re-aggregate its input. Writing cuts the lineage,
+    so a lost executor costs a re-read, not a recomputation. Large tables are
+    written as Parquet (columnar, compressed, with file sizes that give
+    adaptive execution real statistics); ``small`` tables of bounded size use
+    a reliable ``checkpoint``, which costs less for a few rows.
     """
     spark = frame.sparkSession
+    if small:
+        ensure_checkpoint_dir(spark)
+        return frame.checkpoint(eager=True)
     path = work_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.parquet(path)
