@@ -57,6 +57,19 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+#: A change log is folded into a snapshot after every this many batches.
+COMPACT_EVERY = 100
+
+
+def _changes_handler(out_dir: str, keys: list[str], schema: str, compact_every: int):
+    def handle(df: DataFrame, batch_id: int) -> None:
+        sinks.write_changes(df, out_dir, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            sinks.compact_changes(df.sparkSession, out_dir, keys, schema, batch_id)
+
+    return handle
+
+
 def _start(frame: DataFrame, checkpoint_dir: str, mode: str, handler, name: str) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode(mode)
@@ -71,7 +84,9 @@ def _start(frame: DataFrame, checkpoint_dir: str, mode: str, handler, name: str)
 # --- live aggregates of the review table --------------------------------------
 
 
-def run_product_stats(reviews: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def run_product_stats(
+    reviews: DataFrame, out_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep review count, score sum and mean per product current.
 
     ``reviews`` is a stream of staged review rows. The aggregation emits the
@@ -85,7 +100,7 @@ def run_product_stats(reviews: DataFrame, out_dir: str, checkpoint_dir: str) ->
         changes,
         checkpoint_dir,
         "update",
-        lambda df, batch_id: sinks.write_changes(df, out_dir, batch_id),
+        _changes_handler(out_dir, ["product_id"], PRODUCT_STATS_SCHEMA, compact_every),
         "product_stats",
     )
 
@@ -96,7 +111,9 @@ def read_product_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def run_review_totals(reviews: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def run_review_totals(
+    reviews: DataFrame, out_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep the review count and mean score of the whole table current."""
     totals = complete_reviews(reviews).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("score").alias("score_sum")
@@ -108,7 +125,7 @@ def run_review_totals(reviews: DataFrame, out_dir: str, checkpoint_dir: str) ->
         changes,
         checkpoint_dir,
         "update",
-        lambda df, batch_id: sinks.write_changes(df, out_dir, batch_id),
+        _changes_handler(out_dir, [], TOTALS_SCHEMA, compact_every),
         "review_totals",
     )
 
@@ -117,7 +134,9 @@ def read_review_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_latest(spark, out_dir, [], TOTALS_SCHEMA).select("n_reviews", "mean_score")
 
 
-def run_monthly_trend(reviews: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def run_monthly_trend(
+    reviews: DataFrame, out_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep count and mean score per product and UTC month current.
 
     A review that arrives late updates its own old month: the state has no
@@ -141,7 +160,7 @@ def run_monthly_trend(reviews: DataFrame, out_dir: str, checkpoint_dir: str) ->
         monthly,
         checkpoint_dir,
         "update",
-        lambda df, batch_id: sinks.write_changes(df, out_dir, batch_id),
+        _changes_handler(out_dir, ["product_id", "year", "month"], MONTHLY_SCHEMA, compact_every),
         "monthly_trend",
     )
 
