@@ -79,6 +79,43 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
+class Scratch:
+    """Tables that one job writes for itself and that are deleted when it ends.
+
+    Used as a context manager. ``table`` writes a frame as Parquet under the
+    shared checkpoint root and reads it back, which cuts its lineage: a lost
+    executor costs a re-read. ``result`` does the same outside the scratch
+    folder, so what the job returns outlives it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.root = work_dir(spark, name)
+        self.count = 0
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        self.count += 1
+        return write_and_read(frame, f"{self.root}/{self.count}")
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        return write_and_read(frame, work_dir(self.spark, f"{self.name}-result"))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc_info) -> None:
+        if self.count:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to the new folder ``path`` as Parquet and read it back."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, name: str = "stage", small: bool = False) -> DataFrame:
     """Write ``frame`` once under the shared checkpoint root and read it from there.
 
