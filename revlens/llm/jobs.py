@@ -6,15 +6,34 @@ per document, or per piece or sequence where it says so.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.llm.mixing import mix_sources
 from revlens.llm.near_dedup import near_duplicates
+from revlens.llm.packing import pack_documents
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer of the jobs, in the given folder or the one ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and the one kept of it."""
     return near_duplicates(read_documents(spark, tables_dir))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 ids."""
+    return pack_documents(read_documents(spark, tables_dir), tokenizer_file(tokenizer_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes."""
+    return mix_sources(read_documents(spark, tables_dir))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
+from revlens.llm.prefilter import probable_matches
 from revlens.llm.words import shingle_set, text_bytes
 from revlens.session import Scratch
 
@@ -148,7 +149,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
                 [pa.array(found.min(axis=0)), pa.array(found.max(axis=0))], ["a", "b"]
             )
 
-    partitions = int(docs_partitions(sets))
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         ordered.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
@@ -157,10 +158,6 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def docs_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Columns of the batches, moving a last region that may go on to the next batch.
 
@@ -286,8 +283,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(first) + len(second) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"])
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    texts = probable_matches(docs, "doc", ids).dropDuplicates(["doc"])
     return (
         pairs.join(texts.toDF("a", "text_a"), "a")
         .join(texts.toDF("b", "text_b"), "b")
