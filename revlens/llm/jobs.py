@@ -9,10 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.llm.mixing import mix_sources
 from revlens.llm.near_dedup import near_duplicates
 from revlens.llm.packing import pack_documents
+from revlens.llm.quality import judge_quality
+from revlens.llm.toxicity import score_toxicity, train
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +40,21 @@ def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     return mix_sources(read_documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it passes all rules."""
+    return judge_quality(read_documents(spark, tables_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter of all ids whose labels were not read.
+    """
+    docs = read_documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    weights = train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    scores = score_toxicity(docs, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

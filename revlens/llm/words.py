@@ -41,14 +41,22 @@ def _grow_powers(length: int) -> None:
             globals()[name] = np.cumprod(table, dtype=np.uint64)
 
 
+def _word_edges(codes: np.ndarray) -> np.ndarray:
+    """Start and end of every word in turn."""
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = ~_IS_SPACE[codes]
+    return np.flatnonzero(np.diff(inside))
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """The byte at which each word of ``text`` starts."""
+    return _word_edges(np.frombuffer(text, np.uint8))[0::2]
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word of ``text``, in order."""
     codes = np.frombuffer(text, np.uint8)
-    if not len(codes):
-        return np.zeros(0, np.uint64)
-    inside = np.zeros(len(codes) + 2, np.int8)
-    inside[1:-1] = ~_IS_SPACE[codes]
-    edges = np.flatnonzero(np.diff(inside))
+    edges = _word_edges(codes)
     starts, ends = edges[0::2], edges[1::2]
     _grow_powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
