@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.lm_scoring import score_documents
 from revlens.llm.mixing import mix_sources
 from revlens.llm.near_dedup import near_duplicates
 from revlens.llm.packing import pack_documents
@@ -58,3 +59,13 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
     scores = score_toxicity(docs, weights)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from six sevenths of them.
+
+    ``held_out`` marks the seventh that the model has not seen.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = score_documents(read_documents(spark, tables_dir), ~held_out)
+    return scores.withColumn("held_out", held_out)
