@@ -16,6 +16,7 @@ from revlens.llm.mixing import mix_sources
 from revlens.llm.near_dedup import near_duplicates
 from revlens.llm.packing import pack_documents
 from revlens.llm.quality import judge_quality
+from revlens.llm.substring_dedup import remove_repeats
 from revlens.llm.toxicity import score_toxicity, train
 
 
@@ -69,3 +70,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = score_documents(read_documents(spark, tables_dir), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, those cut as repeats, and a digest of the text that is left."""
+    cut = remove_repeats(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
