@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.licenses import find_licenses
 from revlens.llm.lm_scoring import score_documents
 from revlens.llm.mixing import mix_sources
 from revlens.llm.near_dedup import near_duplicates
@@ -18,6 +19,8 @@ from revlens.llm.packing import pack_documents
 from revlens.llm.quality import judge_quality
 from revlens.llm.substring_dedup import remove_repeats
 from revlens.llm.toxicity import score_toxicity, train
+from revlens.llm.training_order import token_sequences, write_training_order
+from revlens.session import work_dir
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,4 +78,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, those cut as repeats, and a digest of the text that is left."""
     cut = remove_repeats(read_documents(spark, tables_dir).select("doc_id", "text"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how much of it matches."""
+    return find_licenses(read_documents(spark, tables_dir))
+
+
+def training_order(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token sequences in a random order, written as shards.
+
+    Returns each sequence's slot and shard, its documents and a checksum.
+    """
+    sequences = token_sequences(read_documents(spark, tables_dir), tokenizer_file(tokenizer_dir))
+    order = write_training_order(sequences, work_dir(spark, "training-order"))
+    return order.select("slot", "shard", "n_ids", "doc_ids", F.crc32("ids").alias("ids_crc32"))

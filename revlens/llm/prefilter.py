@@ -38,3 +38,14 @@ def flag_probable_matches(frame: DataFrame, column: str, keys: DataFrame, flag:
 def probable_matches(frame: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows that ``flag_probable_matches`` flags; an exact join has to follow."""
     return flag_probable_matches(frame, column, keys, "may_match").where("may_match").drop("may_match")
+
+
+def without(frame: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is not among ``keys``; null stays.
+
+    Only rows that probably match are shuffled.
+    """
+    flagged = flag_probable_matches(frame, column, keys, "may_match")
+    keys = keys.toDF("matched_key").distinct()
+    checked = flagged.where("may_match").join(keys, F.col(column) == F.col("matched_key"), "left_anti")
+    return flagged.where("NOT may_match").union(checked).drop("may_match")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.fm_index import FMIndex
 from revlens.llm.prefilter import flag_probable_matches
-from revlens.llm.words import sequence_hashes, text_bytes, word_hashes
+from revlens.llm.words import sequence_hashes, text_bytes, word_hashes, word_starts
 from revlens.session import Scratch
 
 WINDOW = 13
@@ -158,14 +158,25 @@ def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return found.union(single.join(first, "key").where("first < doc").select("doc", "window"))
 
 
+def without_windows(text: bytes, starts: np.ndarray, windows: np.ndarray) -> tuple[bytes, int]:
+    """The text without the words of the given windows, and how many words that takes."""
+    depth = np.zeros(len(starts) + 1, np.int64)
+    depth[windows] += 1
+    depth[windows + WINDOW] -= 1
+    covered = np.cumsum(depth) > 0
+    edges = np.flatnonzero(np.diff(np.append(False, covered)))
+    places = [0, *np.append(starts, len(text))[edges].tolist(), len(text)]
+    return b"".join(text[i:j] for i, j in zip(places[0::2], places[1::2])), int(covered.sum())
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut every passage of 13 words or more that a document with a smaller id has too.
 
-    The text becomes the words that are left, joined by single spaces; two
-    columns follow: ``n_words`` before the cut and ``n_removed``. Whether a
-    passage repeats is judged on the input, not on what is left of it. Null and
-    empty texts have no words and become empty; a null id is never matched. Other
-    columns stay, unless they have the name of an added one.
+    White space after a cut word goes with it; the rest of the text stays as it
+    is. Two columns follow: ``n_words`` before the cut and ``n_removed``. Whether
+    a passage repeats is judged on the input, not on what is left of it. Null and
+    empty texts have no words and stay; a null id is never matched. Other columns
+    stay, unless they have the name of an added one.
     """
     kept = [name for name in docs.columns if name not in ("n_words", "n_removed")]
     docs = docs.select(*kept)
@@ -180,18 +191,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, sizes, removed = [], [], []
-            for text, windows in zip(text_bytes(batch.column(text_column)), batch.column("repeated_windows")):
-                words = text.split()
-                sizes.append(len(words))
+            texts, sizes, removed = batch.column(text_column).cast(pa.binary()).to_pylist(), [], []
+            for row, windows in enumerate(batch.column("repeated_windows")):
+                starts = word_starts(texts[row] or b"")
+                sizes.append(len(starts))
+                removed.append(0)
                 if windows.is_valid:
-                    covered = np.zeros(len(words) + 1, np.int64)
-                    starts = windows.values.to_numpy()
-                    covered[starts] += 1
-                    covered[starts + WINDOW] -= 1
-                    words = [word for word, depth in zip(words, np.cumsum(covered).tolist()) if not depth]
-                texts.append(b" ".join(words))
-                removed.append(sizes[-1] - len(words))
+                    texts[row], removed[-1] = without_windows(texts[row], starts, windows.values.to_numpy())
             columns = [batch.column(name) for name in kept]
             columns[text_place] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(

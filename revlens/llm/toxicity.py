@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,24 +139,22 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     return np.frombuffer(model["weights"], np.float32)
 
 
+def toxicity_of(text: F.Column, weights: np.ndarray) -> F.Column:
+    """The probability, from 0 to 1, that each text is toxic; null counts as empty."""
+
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series([score(text or "", weights) for text in texts], dtype="float64")
+
+    return scores(text)
+
+
 def score_toxicity(
     docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The id, ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on) of every row.
+    """The id, ``score`` and ``predicted`` (1 from ``THRESHOLD`` on) of every row.
 
-    Only the text decides; null counts as empty. Other columns are ignored.
+    Only the text decides. Other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [score(text or "", model.value) for text in batch.column("text").to_pylist()]
-            predicted = [int(value >= THRESHOLD) for value in scores]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(scores, pa.float64()), pa.array(predicted, pa.int32())],
-                ["id", "score", "predicted"],
-            )
-
-    selected = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {selected.schema['id'].dataType.simpleString()}, score double, predicted int"
-    return selected.mapInArrow(judge, schema).withColumnRenamed("id", id_column)
+    scored = docs.select(id_column, toxicity_of(F.col(text_column), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
