@@ -8,33 +8,49 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids one process remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+
+
+class WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit integers, filled when asked.
+
+    Capital letters and a mark after a word are taken off first, so that the
+    forms of a word in a sentence share one entry.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in ".,;:!?" and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if word.isascii() and (small := word.lower()) != word:
+            return self[small]
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
-    Right for tokenizers whose tokens never span white space. Strings of
-    special tokens in a text count as ordinary text.
+    Right for tokenizers that ignore case and whose tokens never span white
+    space or join letters with marks. Strings of special tokens in a text count
+    as ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.ids = WordIds(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set(words)
-            for word in new:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        ids = self.ids
+        return b"".join([ids[word] for word in text.replace("\n", " ").split(" ")])
 
 
 @lru_cache(maxsize=1)
