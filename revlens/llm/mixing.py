@@ -16,7 +16,7 @@ from revlens.llm.words import WORD_PATTERN
 from revlens.session import Scratch
 
 #: Documents expected in one key range of a source.
-RANGE_SIZE = 20_000
+RANGE_SIZE = 2_000
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
