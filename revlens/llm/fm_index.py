@@ -31,20 +31,25 @@ class WaveletMatrix:
 
     def __init__(self, symbols: np.ndarray, size: int):
         self.levels = []
-        for bit in reversed(range(max(1, int(size - 1).bit_length()))):
+        bits_needed = max(1, int(size - 1).bit_length())
+        for bit in reversed(range(bits_needed)):
             bits = (symbols >> bit) & 1
             self.levels.append((bit, BitVector(bits), int(len(bits) - bits.sum())))
             symbols = np.concatenate([symbols[bits == 0], symbols[bits == 1]])
 
+        symbols = np.arange(size)
+        self.starts = np.zeros(size, np.int64)
+        self.starts = self._follow(symbols, self.starts)
+
+    def _follow(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        for bit, vector, zeros in self.levels:
+            ones = vector.ones(places)
+            places = np.where((symbols >> bit) & 1, zeros + ones, places - ones)
+        return places
+
     def counts(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Occurrences of each symbol among the first ``ends`` ones of the sequence."""
-        starts = np.zeros_like(ends)
-        for bit, vector, zeros in self.levels:
-            set_bit = ((symbols >> bit) & 1).astype(bool)
-            for place in (starts, ends):
-                ones = vector.ones(place)
-                place[:] = np.where(set_bit, zeros + ones, place - ones)
-        return ends - starts
+        return self._follow(symbols, ends) - self.starts[symbols]
 
 
 class FMIndex:
@@ -66,12 +71,19 @@ class FMIndex:
         self.first = np.append(0, np.cumsum(np.bincount(text, minlength=size)))
         self.wavelet = WaveletMatrix(text[self.places - 1], size)
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of ``places`` at which each row of ``patterns`` starts."""
-        last = patterns[:, -1]
-        starts, ends = self.first[last], self.first[last + 1]
-        for column in reversed(range(patterns.shape[1] - 1)):
-            symbols = patterns[:, column]
-            starts = self.first[symbols] + self.wavelet.counts(symbols, starts.copy())
-            ends = self.first[symbols] + self.wavelet.counts(symbols, ends.copy())
-        return starts, ends
+    def repeats(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of ``patterns`` that occur more than once, and their ranges of ``places``.
+
+        Backward search adds one symbol at a time on the left and gives up on
+        patterns whose range has shrunk to a single place.
+        """
+        rows = np.arange(len(patterns))
+        starts, ends = self.first[patterns[:, -1]], self.first[patterns[:, -1] + 1]
+        for column in reversed(range(patterns.shape[1])):
+            if column < patterns.shape[1] - 1:
+                symbols = patterns[rows, column]
+                starts = self.first[symbols] + self.wavelet.counts(symbols, starts)
+                ends = self.first[symbols] + self.wavelet.counts(symbols, ends)
+            several = ends - starts > 1
+            rows, starts, ends = rows[several], starts[several], ends[several]
+        return rows, starts, ends

@@ -31,8 +31,9 @@ from revlens.session import Scratch
 WINDOW = 13
 ANCHOR = 4
 #: Segments expected in one shard, and the most that one anchor may bring to it.
+#: Two such shards take some 100 MB of a task's memory.
 SHARD_SIZE = 16_384
-ANCHOR_LIMIT = 512
+ANCHOR_LIMIT = 16_384
 
 _SEGMENT = "anchor long, doc long, start int, words binary"
 
@@ -95,13 +96,14 @@ def earliest_documents(segments: list[bytes], docs: np.ndarray) -> list[np.ndarr
     first = np.cumsum(windows) - windows
     places = np.arange(windows.sum()) + np.repeat(starts - first, windows)
     patterns = np.lib.stride_tricks.sliding_window_view(text, WINDOW)[places]
-    left, right = index.search(patterns)
-    ranges, which = np.unique(left, return_inverse=True)
-    limits = np.zeros(len(ranges), np.int64)
-    limits[which] = right
-    ordered = np.append(owners[index.places], np.iinfo(np.int64).max)
-    smallest = np.minimum.reduceat(ordered, np.stack([ranges, limits], axis=1).ravel())[::2]
-    return np.split(smallest[which], first[1:])
+    earliest = np.repeat(docs, windows)
+    repeated, left, right = index.repeats(patterns)
+    if len(repeated):
+        ranges, chosen, which = np.unique(left, return_index=True, return_inverse=True)
+        ordered = np.append(owners[index.places], np.iinfo(np.int64).max)
+        bounds = np.stack([ranges, right[chosen]], axis=1).ravel()
+        earliest[repeated] = np.minimum.reduceat(ordered, bounds)[::2][which]
+    return np.split(earliest, first[1:])
 
 
 def _search_shard(shard: pa.Table) -> pa.Table:
@@ -113,9 +115,12 @@ def _search_shard(shard: pa.Table) -> pa.Table:
     found = dict(zip(earliest, earliest_documents(list(earliest), np.array(list(earliest.values())))))
     rows = []
     for doc, start, content in zip(docs.tolist(), shard.column("start").to_pylist(), contents):
-        for window in np.flatnonzero(found[content] < doc).tolist():
-            rows.append((doc, start + window))
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), ()), (pa.int64(), pa.int32()))], ["doc", "window"])
+        late = found[content] < doc
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], late, [False]]))).tolist()
+        rows += [(doc, start + first, start + last) for first, last in zip(edges[0::2], edges[1::2])]
+    columns = zip(*rows) if rows else ((), (), ())
+    types = (pa.int64(), pa.int32(), pa.int32())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["doc", "first", "last"])
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +140,11 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every window (``doc``, ``window``: its first word) that a smaller ``doc`` has too."""
+    """Runs of windows that a smaller ``doc`` has too.
+
+    ``first`` and ``last`` are the first words of the first window and of the
+    one after the last.
+    """
     docs = docs.where("doc IS NOT NULL")
     anchors = scratch.table(
         docs.mapInArrow(_anchors, "anchor long, doc long")
@@ -151,18 +160,19 @@ def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
     found = (
         segments.where("NOT frequent")
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        .applyInArrow(_search_shard, "doc long, window int")
+        .applyInArrow(_search_shard, "doc long, first int, last int")
     )
     single = segments.where("frequent").mapInArrow(_single_windows, "key binary, doc long, window int")
-    first = single.groupBy("key").agg(F.min("doc").alias("first"))
-    return found.union(single.join(first, "key").where("first < doc").select("doc", "window"))
+    earliest = single.groupBy("key").agg(F.min("doc").alias("earliest"))
+    late = single.join(earliest, "key").where("earliest < doc")
+    return found.union(late.select("doc", "window", F.col("window") + 1))
 
 
-def without_windows(text: bytes, starts: np.ndarray, windows: np.ndarray) -> tuple[bytes, int]:
-    """The text without the words of the given windows, and how many words that takes."""
+def without_windows(text: bytes, starts: np.ndarray, windows: pa.StructArray) -> tuple[bytes, int]:
+    """The text without the words of the given runs of windows, and how many words that takes."""
     depth = np.zeros(len(starts) + 1, np.int64)
-    depth[windows] += 1
-    depth[windows + WINDOW] -= 1
+    np.add.at(depth, windows.field("first").to_numpy(), 1)
+    np.add.at(depth, windows.field("last").to_numpy() + WINDOW - 1, -1)
     covered = np.cumsum(depth) > 0
     edges = np.flatnonzero(np.diff(np.append(False, covered)))
     places = [0, *np.append(starts, len(text))[edges].tolist(), len(text)]
@@ -185,7 +195,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         repeats = scratch.result(
             repeated_windows(plain, scratch)
             .groupBy("doc")
-            .agg(F.sort_array(F.collect_set("window")).alias("repeated_windows"))
+            .agg(F.collect_set(F.struct("first", "last")).alias("repeated_windows"))
         )
     text_place = kept.index(text_column)
 
@@ -197,7 +207,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 sizes.append(len(starts))
                 removed.append(0)
                 if windows.is_valid:
-                    texts[row], removed[-1] = without_windows(texts[row], starts, windows.values.to_numpy())
+                    texts[row], removed[-1] = without_windows(texts[row], starts, windows.values)
             columns = [batch.column(name) for name in kept]
             columns[text_place] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
@@ -206,7 +216,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     flagged = flag_probable_matches(docs, id_column, repeats.select("doc"), "may_repeat")
     hit = flagged.where("may_repeat").join(repeats, F.col(id_column) == F.col("doc"), "left")
-    missed = flagged.where("NOT may_repeat").withColumn("repeated_windows", F.lit(None).cast("array<int>"))
+    missed = flagged.where("NOT may_repeat").withColumn("repeated_windows", F.lit(None).cast("array<struct<first:int,last:int>>"))
     columns = [*kept, "repeated_windows"]
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
     return (
