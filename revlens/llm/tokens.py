@@ -8,14 +8,14 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids one process remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds(dict):
     """Ids of words as little-endian unsigned 32-bit integers, filled when asked.
 
-    Capital letters and a mark after a word are taken off first, so that the
-    forms of a word in a sentence share one entry.
+    Capital letters and a mark after a word are taken off first, so that rare
+    words need one entry for all their forms.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -23,8 +23,12 @@ class WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in ".,;:!?" and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+        if word[-1:] in ".,;:!?" and (stem := word[:-1]).isalpha():
+            frequent = stem in self
+            ids = self[stem] + self[word[-1]]
+            if frequent:
+                self[word] = ids
+            return ids
         if word.isascii() and (small := word.lower()) != word:
             return self[small]
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -50,9 +54,20 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         ids = self.ids
+        if text.isascii() or is_latin(text):
+            text = text.lower()
         return b"".join([ids[word] for word in text.replace("\n", " ").split(" ")])
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are in Latin-1, where small letters do not depend on context."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file, loaded once per process."""
