@@ -28,8 +28,8 @@ def _with_text_length(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that a classifier trained on the labelled ones calls toxic."""
-    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    weights = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    weights = train(docs, labels)
     return docs.where(toxicity_of(F.col("text"), weights) < THRESHOLD)
 
 

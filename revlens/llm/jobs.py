@@ -60,7 +60,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    weights = train(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    weights = train(docs, labels.where(~held_out))
     scores = score_toxicity(docs, weights)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.session import Scratch
 
 LENGTHS = (3, 4, 5)
 BUCKET_BITS = 20
@@ -110,15 +109,27 @@ def score(text: str, weights: np.ndarray) -> float:
     return float(sigmoid(weights[present].sum() + weights[-1]))
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> np.ndarray:
-    """Fit on at most ``TRAINING_ROWS`` labelled texts, drawn by a hash of the text.
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "toxic",
+) -> np.ndarray:
+    """Fit on the texts of at most ``TRAINING_ROWS`` labelled ids, drawn by a hash of the id.
 
-    Null texts count as empty; rows without a label are left out. Without both
-    kinds of labels all texts get the same score.
+    Null texts count as empty; null labels are left out. Without both kinds of
+    labels all texts get the same score.
     """
-    labelled = labelled.select(
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label")
-    ).where("label IS NOT NULL")
+    drawn = (
+        labels.where(F.col(label_column).isNotNull())
+        .select(F.col(id_column).alias("labelled"), F.col(label_column).cast("int").alias("label"))
+        .orderBy(F.xxhash64("labelled"), "labelled")
+        .limit(TRAINING_ROWS)
+    )
+    sample = docs.join(F.broadcast(drawn), F.col(id_column) == F.col("labelled")).select(
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"), "label"
+    )
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
@@ -128,15 +139,8 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
         weights = fit(texts, np.array(labels, np.int8)).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
-    with Scratch(labelled.sparkSession, "toxicity") as scratch:
-        labelled = scratch.table(labelled.withColumn("draw", F.xxhash64("text")))
-        share = TRAINING_ROWS / max(1, labelled.count())
-        if share < 1:
-            limit = int(-(2**63) + share * 2**64 * 0.98)
-            labelled = labelled.where(F.col("draw") < limit)
-        sample = labelled.orderBy("draw").limit(TRAINING_ROWS).select("text", "label")
-        model = sample.coalesce(1).mapInArrow(fit_one, "weights binary").first()
-    return np.frombuffer(model["weights"], np.float32)
+    model = sample.repartition(1).mapInArrow(fit_one, "weights binary").first()
+    return np.frombuffer(model["weights"], np.float32) if model else fit([], np.zeros(0, np.int8))
 
 
 def toxicity_of(text: F.Column, weights: np.ndarray) -> F.Column:
