@@ -124,18 +124,18 @@ def source_targets(sized: DataFrame, weights: tuple, share: float, most_repeats:
 
 def take_mix(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents as often as ``mix`` takes them, a last one cut at the budget's last word."""
-    taken = mix.select(F.col(id_column).alias("taken_id"), "size", "taken").dropDuplicates(["taken_id"])
-    rest = F.expr("taken % size")
-    copies = F.expr("CAST(taken div size AS int)")
-    words = F.slice(F.regexp_extract_all(text_column, F.lit(WORD_PATTERN), F.lit(0)), 1, F.col("part").cast("int"))
+    size, taken = F.col("mixed_size"), F.col("mixed_words")
+    copies = F.array_repeat(size, F.expr("CAST(mixed_words div mixed_size AS int)"))
+    parts = F.when(taken % size > 0, F.array_append(copies, taken % size)).otherwise(copies)
+    part = F.col("mixed_part")
+    words = F.regexp_extract_all(text_column, F.lit(WORD_PATTERN), F.lit(0))
+    cut = F.array_join(F.slice(words, 1, part.cast("int")), " ")
+    chosen = mix.where("taken > 0").select(
+        F.col(id_column).alias("mixed_id"), F.col("size").alias("mixed_size"), F.col("taken").alias("mixed_words")
+    )
     return (
-        docs.join(taken.where("taken > 0"), F.col(id_column).eqNullSafe(F.col("taken_id")))
-        .withColumn("parts", F.array_repeat("size", copies))
-        .withColumn("parts", F.when(rest > 0, F.array_append("parts", rest)).otherwise(F.col("parts")))
-        .withColumn("part", F.explode("parts"))
-        .withColumn(
-            text_column,
-            F.when(F.col("part") < F.col("size"), F.array_join(words, " ")).otherwise(F.col(text_column)),
-        )
+        docs.join(chosen.dropDuplicates(["mixed_id"]), F.col(id_column).eqNullSafe(F.col("mixed_id")))
+        .withColumn("mixed_part", F.explode(parts))
+        .withColumn(text_column, F.when(part < size, cut).otherwise(F.col(text_column)))
         .select(*docs.columns)
     )

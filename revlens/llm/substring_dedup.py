@@ -194,7 +194,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with Scratch(docs.sparkSession, "repeats") as scratch:
         repeats = scratch.result(
             repeated_windows(plain, scratch)
-            .groupBy("doc")
+            .groupBy(F.col("doc").alias("repeating_id"))
             .agg(F.collect_set(F.struct("first", "last")).alias("repeated_windows"))
         )
     text_place = kept.index(text_column)
@@ -214,8 +214,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 [*columns, pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], [*kept, "n_words", "n_removed"]
             )
 
-    flagged = flag_probable_matches(docs, id_column, repeats.select("doc"), "may_repeat")
-    hit = flagged.where("may_repeat").join(repeats, F.col(id_column) == F.col("doc"), "left")
+    flagged = flag_probable_matches(docs, id_column, repeats.select("repeating_id"), "may_repeat")
+    hit = flagged.where("may_repeat").join(repeats, F.col(id_column) == F.col("repeating_id"), "left")
     missed = flagged.where("NOT may_repeat").withColumn("repeated_windows", F.lit(None).cast("array<struct<first:int,last:int>>"))
     columns = [*kept, "repeated_windows"]
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)

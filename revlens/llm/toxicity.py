@@ -127,9 +127,8 @@ def train(
         .orderBy(F.xxhash64("labelled"), "labelled")
         .limit(TRAINING_ROWS)
     )
-    sample = docs.join(F.broadcast(drawn), F.col(id_column) == F.col("labelled")).select(
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"), "label"
-    )
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(drawn), F.col("id") == F.col("labelled")).select("text", "label")
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
