@@ -52,9 +52,16 @@ def helpfulness_pct(helpful_votes: Column | str, total_votes: Column | str) -> C
     is no lower cap, so a negative count gives a negative percentage.
     """
     total = _col(total_votes)
-    pct = truncating_div(_col(helpful_votes).cast("long") * F.lit(100), total)
+    helpful = _col(helpful_votes).cast("long")
+    # Counts too large to multiply by 100 are divided as decimals.
+    wide = F.call_function("div", helpful.cast("decimal(19,0)") * 100, total.cast("decimal(19,0)"))
+    pct = F.coalesce(
+        truncating_div(F.try_multiply(helpful, F.lit(100)), total),
+        F.when(F.abs(helpful) < F.abs(total), wide),
+    )
     return (
         F.when(total == 0, F.lit(0))
+        .when((total > 0) & (helpful >= total), F.lit(100))
         .otherwise(F.least(pct, F.lit(100)))
         .try_cast("int")
     )

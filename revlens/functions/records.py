@@ -38,12 +38,12 @@ KEPT_KEYS = {
 }
 
 #: An integer: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 #: A decimal number: optional sign, digits with an optional fraction, and an
 #: optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 #: Characters trimmed from both ends of each value piece: U+0000 to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 #: Reasons a record is rejected, in the order they are tested.
 REJECT_REASONS = (

@@ -51,7 +51,7 @@ def parse_commands(lines: DataFrame) -> DataFrame:
         .when((op == "evolutionY") & (n < 4), F.lit("evolutionY needs two bounds and a product"))
         .when(op == "evolutionY", F.lit(None))
         .when((op == "evolutionM") & (n < 3), F.lit("evolutionM needs a year and a product"))
-        .when((op == "evolutionM") & ~t1.rlike(_DIGITS), F.lit("valid year not provided"))
+        .when((op == "evolutionM") & ~t1.rlike(_DIGITS), F.lit("evolutionM needs its year as a number"))
         .when(op == "evolutionM", F.lit(None))
         .when(
             (op == "helpfulness")
@@ -59,8 +59,14 @@ def parse_commands(lines: DataFrame) -> DataFrame:
                | (n > 2) & ~F.coalesce(t2.rlike(_INT), F.lit(False))),
             F.lit("threshold and limit must be integers"),
         )
+        .when(
+            (op == "helpfulness")
+            & ((n > 1) & t1.try_cast("int").isNull()
+               | (n > 2) & F.coalesce(t2.try_cast("int") < 0, F.lit(True))),
+            F.lit("threshold or limit out of range"),
+        )
         .when(op == "helpfulness", F.lit(None))
-        .otherwise(F.lit("not allowed operation"))
+        .otherwise(F.lit("unknown command"))
     )
     return lines.withColumn("tokens", tokens).withColumn("op", op).withColumn("problem", problem)
 

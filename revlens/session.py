@@ -72,6 +72,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/revlens/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``; other trouble raises.
+
+    Tells a log that has not been started from one that cannot be read.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint root if unset."""
     root = checkpoint_root(spark)

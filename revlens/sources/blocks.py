@@ -92,7 +92,8 @@ def ingest_with_quarantine(blocks: DataFrame, out_dir: str) -> dict[str, int]:
     The output under ``out_dir`` is partitioned by ``outcome``: ``kept`` rows
     carry the typed fields, ``rejected`` rows the reason and the unchanged
     body (the quarantine). Returns the number of records per outcome and
-    reason, counted from the written table.
+    reason, counted from the written table, and keeps them as a table beside it
+    (``read_outcome_counts``).
     """
     parsed = parse_blocks(blocks)
     rejected = F.col("reason").isNotNull()
@@ -109,21 +110,38 @@ def ingest_with_quarantine(blocks: DataFrame, out_dir: str) -> dict[str, int]:
         .parquet(out_dir)
     )
     spark = blocks.sparkSession
-    counts = {}
-    for row in reject_counts(
-        spark.read.parquet(out_dir).select(F.coalesce("reason", F.lit("kept")).alias("reason"))
-    ).collect():
-        counts[row["reason"]] = row["n_records"]
-    return counts
+    written = spark.read.schema(_OUTCOME_SCHEMA).parquet(out_dir)
+    counts = reject_counts(written.select(F.coalesce("reason", F.lit("kept")).alias("reason")))
+    counts.write.mode("overwrite").parquet(_counts_path(out_dir))
+    return {row["reason"]: row["n_records"] for row in read_outcome_counts(spark, out_dir).collect()}
+
+
+def _counts_path(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}_counts"
+
+
+def read_outcome_counts(spark, out_dir: str) -> DataFrame:
+    """Records per reject reason, and of those kept, of one ``ingest_with_quarantine``."""
+    return spark.read.schema("reason string, n_records long").parquet(_counts_path(out_dir))
+
+
+_OUTCOME_SCHEMA = (
+    "src_file string, src_offset long, received_at timestamp, user_id string, product_id string, "
+    "score double, review_time long, helpfulness int, reason string, body string, outcome string"
+)
+
+
+def _read_outcome(spark, out_dir: str, outcome: str) -> DataFrame:
+    return spark.read.schema(_OUTCOME_SCHEMA).parquet(out_dir).where(F.col("outcome") == outcome)
 
 
 def read_kept(spark, out_dir: str) -> DataFrame:
     """Typed review rows written by ``ingest_with_quarantine``."""
-    return spark.read.parquet(f"{out_dir}/outcome=kept").select(*SOURCE_COLUMNS, *TYPED_COLUMNS)
+    return _read_outcome(spark, out_dir, "kept").select(*SOURCE_COLUMNS, *TYPED_COLUMNS)
 
 
 def read_quarantine(spark, out_dir: str) -> DataFrame:
     """Rejected records written by ``ingest_with_quarantine``."""
-    return spark.read.parquet(f"{out_dir}/outcome=rejected").select(
+    return _read_outcome(spark, out_dir, "rejected").select(
         *SOURCE_COLUMNS, "reason", "body"
     )

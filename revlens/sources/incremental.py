@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.session import path_exists
+
 from revlens.sources.blocks import SOURCE_COLUMNS, TYPED_COLUMNS, parse_blocks
 from revlens.functions.records import typed_review_columns
 
@@ -56,27 +58,25 @@ def apply_delivery(spark: SparkSession, delivery: DataFrame, state_dir: str, del
 
 def committed_deliveries(spark: SparkSession, state_dir: str) -> set[str]:
     """Ids of the deliveries already merged."""
-    try:
-        rows = spark.read.parquet(f"{state_dir}/progress").select("delivery").collect()
-    except Exception:
+    path = f"{state_dir}/progress"
+    if not path_exists(spark, path):
         return set()
-    return {str(r["delivery"]) for r in rows}
+    rows = spark.read.schema("committed_at timestamp, delivery string").parquet(path).collect()
+    return {r["delivery"] for r in rows}
 
 
 def _read_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    try:
-        log = spark.read.parquet(f"{state_dir}/log")
-        return log.withColumn("delivery", F.col("delivery").cast("string"))
-    except Exception:
-        return spark.createDataFrame([], f"{LOG_SCHEMA}, delivery string")
+    schema = f"{LOG_SCHEMA}, delivery string"
+    if not path_exists(spark, f"{state_dir}/log"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state_dir}/log")
 
 
 def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{state_dir}/snapshot_covers").agg(F.max("snapshot")).first()
-    except Exception:
+    path = f"{state_dir}/snapshot_covers"
+    if not path_exists(spark, path):
         return None
-    return row[0]
+    return spark.read.schema("snapshot long, delivery string").parquet(path).agg(F.max("snapshot")).first()[0]
 
 
 def _newest_rows(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def test_every_line_is_classified(spark, tables):
         if op in ("rank", "recommend"):
             assert r.problem is None
         if op not in ("rank", "recommend", "evolutionY", "evolutionM", "helpfulness"):
-            assert r.problem in ("blank", "not allowed operation")
+            assert r.problem in ("blank", "unknown command")
 
 
 def test_script_log(spark, scratch_dir):

@@ -20,3 +20,12 @@ def test_round_trip_in_order(spark, scratch_dir):
         assert f.readline().strip() == "id,text"
     back = [tuple(r) for r in read_csv(spark, path, frame.schema).collect()]
     assert back == sorted(rows)
+
+
+def test_null_empty_and_padded_text_differ(spark, scratch_dir):
+    # Made-up ids that only exact text handling keeps apart.
+    rows = [(1, None), (2, ""), (3, " x "), (4, '"'), (5, "a,b"), (6, "\ttab")]
+    frame = spark.createDataFrame(rows, "id int, text string")
+    path = os.path.join(scratch_dir, "exact.csv")
+    write_csv(frame, path, order_by=["id"])
+    assert [tuple(r) for r in read_csv(spark, path, frame.schema).collect()] == rows
