@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.trends import with_calendar
+
 
 def product_review_summary(reviews: DataFrame) -> DataFrame:
     """One row per product: activity, distinct reviewers and score spread.
@@ -68,3 +70,8 @@ def helpfulness_by_score(reviews: DataFrame) -> DataFrame:
             (F.col("h_voted") / F.col("n_voted")).alias("mean_helpfulness_voted"),
         )
     )
+
+
+def reviewer_activity_by_month(reviews: DataFrame) -> DataFrame:
+    """Reviews per user and UTC month, for spotting bursts of activity."""
+    return with_calendar(reviews).groupBy("user_id", "year", "month").agg(F.count("*").alias("n_reviews"))

@@ -26,6 +26,7 @@ from revlens.sources.reviews import (
     ROW_KEY,
     complete_reviews,
     drop_incomplete,
+    latest_reviews as clean_latest,
     load_reviews,
     load_reviews_with_row_key,
     read_table,
@@ -80,6 +81,16 @@ def sampled_rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.rank_products(sample_reviews(spark, tables_dir))
 
 
+def reviewer_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per user and month."""
+    return catalogue.reviewer_activity_by_month(_reviews(spark, tables_dir))
+
+
+def latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table with one opinion per user and product, written and read back."""
+    return materialize(clean_latest(read_table(spark, tables_dir, "reviews")), "latest-reviews")
+
+
 def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-product activity, distinct reviewers and score spread."""
     return catalogue.product_review_summary(_reviews(spark, tables_dir))

@@ -84,14 +84,17 @@ def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_reviews(read_table(spark, tables_dir, "reviews"))
 
 
-def write_reviews(reviews: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a typed review table as Parquet."""
-    reviews.write.mode(mode).parquet(path)
+def latest_reviews(staged: DataFrame) -> DataFrame:
+    """One opinion per user and product: the newest complete row replaces the others.
 
-
-def counted_summary(staged: DataFrame) -> DataFrame:
-    """One row: staged rows, complete rows and rows dropped as incomplete."""
-    return staged.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(all_present(*REQUIRED_STAGED_FIELDS), F.lit(1))).alias("n_complete"),
-    ).withColumn("n_dropped", F.col("n_rows") - F.col("n_complete"))
+    Ties go to the row that was loaded last, then to the higher score and the
+    higher helpfulness. ``n_rows`` counts all complete rows of the pair.
+    """
+    order = ("review_time", "loaded_at", "score", "helpfulness")
+    return (
+        drop_incomplete(staged)
+        .withColumn("helpfulness", helpfulness_pct("helpful_votes", "total_votes"))
+        .groupBy("user_id", "product_id")
+        .agg(F.max(F.struct(*order)).alias("newest"), F.count("*").alias("n_rows"))
+        .select("user_id", "product_id", "newest.score", "newest.review_time", "newest.helpfulness", "n_rows")
+    )
