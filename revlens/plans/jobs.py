@@ -38,6 +38,8 @@ MONTHLY_YEAR = 2009
 #: Threshold and size of the helpfulness report job.
 REPORT_THRESHOLD = 65
 REPORT_LIMIT = 100
+#: Share of the reviews in the sample jobs.
+SAMPLE_FRACTION = 0.1
 #: Seed of the jobs that draw at random, so reruns repeat.
 DEFAULT_SEED = 42
 
@@ -77,8 +79,12 @@ def rank_products_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quick top-20 ranking computed on a seeded 10% sample of the reviews."""
-    return ranking.rank_products(sample_reviews(spark, tables_dir))
+    """Quick top-20 ranking computed on a seeded 10% sample of the reviews.
+
+    The prior shrinks with the sample, so scores estimate those of the full table.
+    """
+    prior = round(ranking.DEFAULT_MIN_VOTES * SAMPLE_FRACTION)
+    return ranking.rank_products(sample_reviews(spark, tables_dir), min_votes=prior)
 
 
 def reviewer_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +278,7 @@ def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 10% sample drawn per stored row: a narrow filter, no shuffle."""
     configure(spark)
     keyed = load_reviews_with_row_key(spark, tables_dir)
-    return sampling.sample_reviews(keyed, 0.1, DEFAULT_SEED, row_key=list(ROW_KEY))
+    return sampling.sample_reviews(keyed, SAMPLE_FRACTION, DEFAULT_SEED, row_key=list(ROW_KEY))
 
 
 def pick_random_user(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import sampling
+from revlens.operators import ranking, sampling
+from revlens.plans import jobs
 from revlens.sources.reviews import load_reviews
 
 
@@ -81,3 +82,9 @@ def test_keyed_sample_is_narrow_and_repeatable(spark, tables):
     n = keyed.count()
     assert abs(sum(again.values()) - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 10
     assert first.columns == ["user_id", "product_id", "score", "review_time", "helpfulness"]
+
+
+def test_sampled_ranking_scales_its_prior(spark, tables):
+    sample = jobs.sample_reviews(spark, tables["medium"])
+    expected = ranking.rank_products(sample, min_votes=15).collect()
+    assert jobs.sampled_rank_products(spark, tables["medium"]).collect() == expected
