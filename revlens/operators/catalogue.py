@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.trends import with_calendar
 
+#: Related products listed for each product.
+DEFAULT_RELATED = 20
+#: Products of one user that a single join key holds.
+USER_BLOCK = 1000
+
 
 def product_review_summary(reviews: DataFrame) -> DataFrame:
     """One row per product: activity, distinct reviewers and score spread.
@@ -75,3 +80,43 @@ def helpfulness_by_score(reviews: DataFrame) -> DataFrame:
 def reviewer_activity_by_month(reviews: DataFrame) -> DataFrame:
     """Reviews per user and UTC month, for spotting bursts of activity."""
     return with_calendar(reviews).groupBy("user_id", "year", "month").agg(F.count("*").alias("n_reviews"))
+
+
+def related_products(reviews: DataFrame, limit: int = DEFAULT_RELATED, block: int = USER_BLOCK) -> DataFrame:
+    """The products that most of a product's reviewers also reviewed.
+
+    Columns: ``product_id, position, related_id, n_common`` (reviewers of both)
+    and ``n_reviewers`` of the related product. Ties go to the product with
+    fewer reviewers, then to the smaller id. A heavy reviewer's products are
+    dealt to blocks and paired block by block, so that no task pairs them all;
+    each pair is counted once and then listed from both sides.
+    """
+    reviewed = reviews.select("user_id", "product_id").distinct()
+    blocks = reviewed.groupBy("user_id").agg(F.ceil(F.count("*") / F.lit(block)).alias("n_blocks"))
+    dealt = reviewed.join(blocks, "user_id").select(
+        "user_id",
+        "product_id",
+        F.pmod(F.xxhash64("product_id"), "n_blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"),
+    )
+    left = dealt.select("user_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("product_id").alias("a"))
+    right = dealt.select("user_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("product_id").alias("b"))
+    common = (
+        left.join(right, ["user_id", "i", "j"])
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_common"))
+    )
+    sides = F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_id")),
+    )
+    reviewers = reviewed.groupBy(F.col("product_id").alias("related_id")).agg(F.count("*").alias("n_reviewers"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("n_common"), "n_reviewers", "related_id")
+    return (
+        common.select(F.inline(sides), "n_common")
+        .join(reviewers, "related_id")
+        .withColumn("position", F.row_number().over(best))
+        .where(F.col("position") <= limit)
+        .select("product_id", "position", "related_id", "n_common", "n_reviewers")
+    )

@@ -144,11 +144,6 @@ def user_helpfulness(reviews: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     )
 
 
-def filter_helpful(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Keep users whose ``user_helpfulness`` is strictly above ``threshold``."""
-    return scores.where(F.col("user_helpfulness") > F.lit(threshold))
-
-
 def top_helpful_users(
     reviews: DataFrame, threshold: float = DEFAULT_THRESHOLD, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:

@@ -73,8 +73,13 @@ def rank_products(
     Ordered and cut on the score rounded half-up to six decimals, ties to the
     smaller product id. Planned as a per-partition top-k merged once.
     """
+    # The score reads the sum first, so the prior's aggregate must list it first to be shared.
+    stats = reviews.groupBy("product_id").agg(
+        F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n_reviews")
+    )
+    prior = stats.agg(F.sum("score_sum") / F.sum("n_reviews")).scalar()
     return (
-        bayesian_scores(reviews, min_votes)
+        _scored(stats, prior, min_votes)
         .orderBy(F.desc(round_half_up("bayes_score")), F.asc("product_id"))
         .limit(limit)
         .select("product_id", "bayes_score")

@@ -65,12 +65,6 @@ def user_mean_score(reviews: DataFrame) -> DataFrame:
     )
 
 
-def require_user(reviews: DataFrame, user: str) -> None:
-    """Raise ``ValueError`` when ``user`` wrote no review."""
-    if reviews.where(F.col("user_id") == F.lit(user)).limit(1).count() == 0:
-        raise ValueError(f"unknown user_id: {user!r}")
-
-
 def user_products(reviews: DataFrame, user: str) -> DataFrame:
     """Distinct products ``user`` reviewed."""
     return reviews.where(F.col("user_id") == F.lit(user)).select("product_id").distinct()
@@ -148,7 +142,7 @@ def user_similarity(
 ) -> DataFrame:
     """Cosine similarity of every co-reviewing user to ``user``.
 
-    Columns ``user_id, similarity, n_pairs``; users with an undefined
+    Columns ``user_id, similarity, n_pairs, n_shared_products``; users with an undefined
     similarity (zero denominator) are left out. One shared rating gives 1.0.
     Only reviews of the target's products are aggregated: they are cut out
     by a semi join before the per (user, product) collapse. ``target`` may
@@ -166,6 +160,7 @@ def user_similarity(
         F.sum(F.col("tc") * F.col("sxx")).alias("syy"),
         F.sum(F.col("tc") * F.col("c")).alias("n_pairs"),
         F.sum("c").alias("n_co_reviews"),
+        F.count("*").alias("n_shared_products"),
     )
     if min_common > 1:
         sums = sums.where(F.col("n_co_reviews") >= min_common)
@@ -174,11 +169,27 @@ def user_similarity(
             "user_id",
             similarity_from_sums(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("similarity"),
             F.col("n_pairs").cast("long"),
+            "n_shared_products",
         )
         .where(F.col("similarity").isNotNull())
     )
 
 
+def _nearest(similarities: DataFrame, k: int) -> DataFrame:
+    return similarities.orderBy(F.desc("similarity"), F.desc("user_id")).limit(k)
+
+
+def neighbor_overlap(reviews: DataFrame, user: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+    """Each neighbour of ``user`` with the number of products both reviewed.
+
+    Explains a recommendation: the neighbours and similarities are those of
+    ``top_neighbors``. Columns ``neighbor_id, n_shared_products, similarity``.
+    """
+    return _nearest(user_similarity(reviews, user), k).select(
+        F.col("user_id").alias("neighbor_id"), "n_shared_products", "similarity"
+    )
+
+
 def top_neighbors(
     reviews: DataFrame,
     user: str,
@@ -190,11 +201,8 @@ def top_neighbors(
 
     Ordered on the unrounded similarity. Columns ``user_id, similarity``.
     """
-    return (
-        user_similarity(reviews, user, min_common, target)
-        .orderBy(F.desc("similarity"), F.desc("user_id"))
-        .limit(k)
-        .select("user_id", "similarity")
+    return _nearest(user_similarity(reviews, user, min_common, target), k).select(
+        "user_id", "similarity"
     )
 
 

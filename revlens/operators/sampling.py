@@ -37,6 +37,13 @@ def replicate_reviews(reviews: DataFrame, factor: float) -> DataFrame:
     )
 
 
+def resize_reviews(reviews: DataFrame, factor: float, seed: int | None = None) -> DataFrame:
+    """A sample of the reviews for a factor below 1, whole copies from 1 on."""
+    if factor < 1:
+        return sample_reviews(reviews, factor, seed)
+    return replicate_reviews(reviews, factor)
+
+
 def _unit_hash(*columns) -> F.Column:
     """A value in [0, 1] from a 64-bit hash of the given columns."""
     return F.xxhash64(*columns).cast("double") / F.lit(_HASH_SPAN) + F.lit(0.5)
@@ -46,17 +53,12 @@ def sample_reviews(
     reviews: DataFrame,
     fraction: float,
     seed: int | None = None,
-    row_key: list[str] | None = None,
 ) -> DataFrame:
     """Bernoulli sample without replacement: each row kept with ``fraction``.
 
     Every row, identical copies included, gets its own draw, and the result
-    depends only on the seed and the input, never on partitioning.
-
-    With ``row_key`` (columns that identify each input row, such as a Parquet
-    file path and row index) the draw hashes seed and key: a narrow filter,
-    no shuffle; the key columns are dropped from the output. Without it,
-    identical rows are counted with partial aggregation, each copy is
+    depends only on the seed and the rows, never on partitions or files.
+    Identical rows are counted with partial aggregation, each copy is
     numbered, and the draw hashes seed, content and copy number; a large
     group of identical rows is cut into chunks and spread before it is
     expanded, so no task holds it whole.
@@ -65,9 +67,6 @@ def sample_reviews(
         raise ValueError(f"sample fraction must be within [0, 1], got {fraction}")
     if seed is None:
         seed = random.randrange(2**31)
-    if row_key:
-        keep = _unit_hash(F.lit(seed), *row_key) < F.lit(float(fraction))
-        return reviews.where(keep).drop(*row_key)
     columns = reviews.columns
     counted = reviews.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     chunk = F.lit(COPY_CHUNK)

@@ -157,7 +157,18 @@ def _request_products(requests: DataFrame) -> DataFrame:
     )
 
 
-def trend_batch(reviews: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def monthly_totals(reviews: DataFrame) -> DataFrame:
+    """Number and score sum of the reviews of each product and UTC month."""
+    return (
+        with_calendar(reviews)
+        .groupBy("product_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))
+    )
+
+
+def trend_batch(
+    reviews: DataFrame, requests: DataFrame, monthly: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Answer many yearly and monthly trend requests in one job.
 
     ``requests`` has ``request_id, granularity ('year' or 'month'), year_from,
@@ -170,17 +181,16 @@ def trend_batch(reviews: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     with millions of reviews becomes at most twelve rows a year before it
     meets the requests; the request side is joined on product id. Both the
     request products and the monthly table are written once, since the
-    check, the yearly and the monthly answers all read them.
+    check, the yearly and the monthly answers all read them. A caller that
+    answers many batches passes a stored ``monthly_totals`` as ``monthly``.
 
     Returns ``(answers, rejected)``: answers ``request_id, product_id,
     period, avg_score`` and rejected ``request_id, unknown_products``.
     """
     wanted = materialize(_request_products(requests))
-    monthly = materialize(
-        with_calendar(reviews.join(wanted.select("product_id").distinct(), "product_id", "left_semi"))
-        .groupBy("product_id", "year", "month")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))
-    )
+    if monthly is None:
+        asked = wanted.select("product_id").distinct()
+        monthly = materialize(monthly_totals(reviews.join(asked, "product_id", "left_semi")))
     known = monthly.select("product_id").distinct().withColumn("known", F.lit(True))
     checked = wanted.join(known, "product_id", "left")
     unknown = checked.where(F.col("known").isNull())
@@ -217,6 +227,7 @@ __all__ = [
     "filter_years",
     "ids_exist",
     "missing_ids",
+    "monthly_totals",
     "monthly_trend",
     "monthly_trend_all_products",
     "require_ids",

@@ -82,29 +82,28 @@ def _seed(script: str, line_no: int) -> int:
 def _run(reviews: DataFrame, tokens: list[str], out_dir: str, seed: int) -> tuple[str, DataFrame, str]:
     op = tokens[0]
     if op == "rank":
-        path = f"{out_dir}/RANK.csv"
+        path = f"{out_dir}/best-products.csv"
         return path, reports.rank_report(reviews, path), "ranked products"
     if op == "recommend":
         if len(tokens) > 1:
             user = tokens[1]
-            path = f"{out_dir}/RECOMMEND__{user}.csv"
+            path = f"{out_dir}/recommended-to-{user}.csv"
             return path, reports.recommend_report(reviews, user, path), f"recommendations for {user}"
-        path = f"{out_dir}/RECOMMEND__random_{seed}.csv"
+        path = f"{out_dir}/recommended-to-random-user-{seed}.csv"
         rows = reports.recommend_random_user(reviews, path, seed=seed)
         return path, rows, "recommendations for a random user"
     if op == "evolutionY":
         begin, end, products = year_bound(tokens[1]), year_bound(tokens[2]), tokens[3:]
-        name = "_".join(products)
-        tmp = f"{out_dir}/PY_{name}_YEARS_{tokens[1]}_{tokens[2]}.csv"
-        rows, (b, e) = reports.yearly_trend_report(reviews, products, tmp, begin, end)
-        return tmp, rows, f"years {b} to {e}"
+        folder = f"{out_dir}/{'-'.join(products)}"
+        rows, path = reports.yearly_trend_report(reviews, products, folder, begin, end)
+        return path, rows, "scores by year"
     if op == "evolutionM":
         year, products = int(tokens[1]), tokens[2:]
-        path = f"{out_dir}/PM_{'_'.join(products)}_YEAR_{year}.csv"
+        path = f"{out_dir}/{'-'.join(products)}/scores-by-month-{year}.csv"
         return path, reports.monthly_trend_report(reviews, products, year, path), f"months of {year}"
     threshold = int(tokens[1]) if len(tokens) > 1 else 0
     limit = int(tokens[2]) if len(tokens) > 2 else 20
-    path = f"{out_dir}/HELPFULNESS_threshold_{threshold}_limit_{limit}.csv"
+    path = f"{out_dir}/helpful-users-above-{threshold}-first-{limit}.csv"
     rows = reports.helpfulness_report(reviews, path, threshold, limit)
     return path, rows, f"users above {threshold}"
 

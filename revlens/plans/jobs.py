@@ -12,26 +12,39 @@ directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-
-from revlens.operators import catalogue, helpfulness, neighbors, ranking, recommendation, sampling, trends
+from pyspark.sql import functions as F
+
+from revlens.operators import (
+    catalogue,
+    helpfulness,
+    neighbors,
+    prediction,
+    ranking,
+    recommendation,
+    sampling,
+    trends,
+)
 from revlens.plans import params, reports
-from revlens.session import configure, materialize, work_dir
+from revlens.session import configure, materialize, work_dir, write_and_read
 from revlens.sources import blocks as block_source
 from revlens.sources.csv import read_csv, write_csv
-from revlens.functions.columns import helpfulness_pct
+from revlens.functions.columns import helpfulness_pct, year_start_epoch
 from revlens.sources.reviews import (
-    ROW_KEY,
     complete_reviews,
     drop_incomplete,
     latest_reviews as clean_latest,
     load_reviews,
-    load_reviews_with_row_key,
     read_table,
 )
 
+logger = logging.getLogger(__name__)
+
+#: Reviews from this year on test what was learnt from earlier ones.
+HELD_OUT_YEAR = 2012
 #: Year range and month year of the demonstration trend jobs.
 TREND_YEARS = (2005, 2010)
 MONTHLY_YEAR = 2009
@@ -49,6 +62,11 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_reviews(spark, tables_dir)
 
 
+def _keep(report: DataFrame, path: str) -> None:
+    report.write.parquet(path)
+    logger.info("%s written", path)
+
+
 # --- typed table and ranking -------------------------------------------------
 
 
@@ -102,6 +120,11 @@ def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.product_review_summary(_reviews(spark, tables_dir))
 
 
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share most reviewers with each product, for catalogue pages."""
+    return catalogue.related_products(_reviews(spark, tables_dir))
+
+
 def helpfulness_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean percent helpfulness per star score, with votes counted from the staged rows."""
     configure(spark)
@@ -170,10 +193,12 @@ def monthly_trend_all_products(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.monthly_trend_all_products(_reviews(spark, tables_dir))
 
 
-def trend_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    answers, _ = trends.trend_batch(
+def trend_batch(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Answer every queued trend request; those for unknown products go to ``rejected_dir``."""
+    answers, rejected = trends.trend_batch(
         _reviews(spark, tables_dir), read_table(spark, tables_dir, "trend_requests")
     )
+    _keep(rejected, rejected_dir or work_dir(spark, "rejected-trend-requests"))
     return answers
 
 
@@ -206,13 +231,19 @@ def co_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommendation.user_similarity(*_with_target(spark, tables_dir))
+    similarities = recommendation.user_similarity(*_with_target(spark, tables_dir))
+    return similarities.select("user_id", "similarity", "n_pairs")
 
 
 def top_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendation.top_neighbors(*_with_target(spark, tables_dir))
 
 
+def neighbor_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the busiest reviewer has in common with each of their neighbours."""
+    return recommendation.neighbor_overlap(*_with_target(spark, tables_dir))
+
+
 def neighbor_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews, user = _with_target(spark, tables_dir)
     return recommendation.neighbor_reviews(
@@ -241,32 +272,57 @@ def predict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- many users at once -----------------------------------------------------
 
 
-def recommend_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every queued recommendation request; rejected requests are reported."""
-    answers, _ = neighbors.recommend_batch(
+def recommend_batch(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Answer every queued recommendation request.
+
+    Those without a known user go to ``rejected_dir`` with the reason.
+    """
+    answers, rejected = neighbors.recommend_batch(
         _reviews(spark, tables_dir), read_table(spark, tables_dir, "rec_requests")
     )
+    _keep(rejected, rejected_dir or work_dir(spark, "rejected-recommendation-requests"))
     return answers
 
 
-def top_neighbors_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.top_neighbors_all_users(_reviews(spark, tables_dir))
+def _before_and_after(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    held_out = F.col("review_time") >= year_start_epoch(HELD_OUT_YEAR)
+    return reviews.where(~held_out), reviews.where(held_out)
 
 
-def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.recommend_all_users(_reviews(spark, tables_dir))
+def evaluate_recommender(spark: SparkSession, tables_dir: str, errors_dir: str | None = None) -> DataFrame:
+    """Predictions from the reviews before 2012 next to the scores given later.
+
+    The errors of all predictions, and of the users' mean scores, go to ``errors_dir``.
+    """
+    predicted = prediction.held_out_predictions(*_before_and_after(_reviews(spark, tables_dir)))
+    _keep(prediction.prediction_errors(predicted), errors_dir or work_dir(spark, "recommender-errors"))
+    return predicted
 
 
-def approx_top_neighbors_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Neighbourhood table for all users without pairing through popular products.
+def train_score_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train a score model on the reviews before 2012 and predict the later ones.
 
-    Built by the class-based engine, which never pairs the reviewers of a
-    popular product one by one; its table is exact, so this approximation
-    has no error.
+    The model is saved to ``model_dir`` (``prediction.ScoreModel.load`` reads
+    it), with its root mean squared error on the later reviews beside it.
     """
+    training, test = _before_and_after(_reviews(spark, tables_dir))
+    model_dir = model_dir or work_dir(spark, "score-model")
+    model = prediction.ScoreModel.train(training).save(model_dir)
+    predicted = model.predict(test.select("user_id", "product_id", "review_time", "score"))
+    error = F.col("prediction") - F.col("score")
+    errors = predicted.agg(F.count("*").alias("n_rows"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    _keep(errors, f"{model_dir}/errors")
+    return predicted
+
+
+def top_neighbors_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.top_neighbors_all_users(_reviews(spark, tables_dir))
 
 
+def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbors.recommend_all_users(_reviews(spark, tables_dir))
+
+
 # --- sampling and placement --------------------------------------------------
 
 
@@ -275,10 +331,8 @@ def replicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded 10% sample drawn per stored row: a narrow filter, no shuffle."""
-    configure(spark)
-    keyed = load_reviews_with_row_key(spark, tables_dir)
-    return sampling.sample_reviews(keyed, SAMPLE_FRACTION, DEFAULT_SEED, row_key=list(ROW_KEY))
+    """Seeded 10% sample; the same rows give the same sample in any files."""
+    return sampling.sample_reviews(_reviews(spark, tables_dir), SAMPLE_FRACTION, DEFAULT_SEED)
 
 
 def pick_random_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,39 +355,37 @@ def write_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rank_report(_reviews(spark, tables_dir), work_dir(spark, "RANK.csv"))
+    return reports.rank_report(_reviews(spark, tables_dir), work_dir(spark, "best-products"))
 
 
 def recommend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews, user = _with_target(spark, tables_dir)
-    return reports.recommend_report(reviews, user, work_dir(spark, f"RECOMMEND__{user}.csv"))
+    return reports.recommend_report(reviews, user, work_dir(spark, "recommended"))
 
 
 def recommend_random_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recommend_random_user(
-        _reviews(spark, tables_dir), work_dir(spark, "RECOMMEND__random.csv"), seed=DEFAULT_SEED
+        _reviews(spark, tables_dir), work_dir(spark, "recommended-to-random-user"), seed=DEFAULT_SEED
     )
 
 
 def yearly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = _reviews(spark, tables_dir)
     products = params.most_reviewed_products(reviews)
-    rows, _ = reports.yearly_trend_report(
-        reviews, products, work_dir(spark, "PY.csv"), *TREND_YEARS
-    )
+    rows, _ = reports.yearly_trend_report(reviews, products, work_dir(spark, "trends"), *TREND_YEARS)
     return rows
 
 
 def monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = _reviews(spark, tables_dir)
     products = params.most_reviewed_products(reviews)
-    return reports.monthly_trend_report(reviews, products, MONTHLY_YEAR, work_dir(spark, "PM.csv"))
+    return reports.monthly_trend_report(reviews, products, MONTHLY_YEAR, work_dir(spark, "scores-by-month"))
 
 
 def helpfulness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.helpfulness_report(
         _reviews(spark, tables_dir),
-        work_dir(spark, "HELPFULNESS.csv"),
+        work_dir(spark, "helpful-users"),
         REPORT_THRESHOLD,
         REPORT_LIMIT,
     )
@@ -360,6 +412,26 @@ def validate_review_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return block_source.read_quarantine(spark, out)
 
 
+def refresh_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the tables that reports read from all delivered records.
+
+    Only the latest delivery of each record counts. Writes to ``out_dir``:
+    ``records`` (typed reviews and quarantine), ``product_scores``,
+    ``monthly_scores`` and ``user_helpfulness``. Returns the product scores.
+    """
+    configure(spark)
+    out_dir = out_dir or work_dir(spark, "report-tables")
+    latest = block_source.latest_records(read_table(spark, tables_dir, "review_blocks"))
+    counts = block_source.ingest_with_quarantine(latest, f"{out_dir}/records")
+    n_records = latest.select(*block_source.RECORD_KEY).count()
+    if sum(counts.values()) != n_records:
+        raise RuntimeError(f"{n_records} records gave {sum(counts.values())} kept and rejected rows")
+    reviews = block_source.read_kept(spark, f"{out_dir}/records")
+    _keep(trends.monthly_trend_all_products(reviews), f"{out_dir}/monthly_scores")
+    _keep(helpfulness.user_helpfulness(reviews), f"{out_dir}/user_helpfulness")
+    return write_and_read(ranking.bayesian_scores(reviews), f"{out_dir}/product_scores")
+
+
 # --- command scripts -----------------------------------------------------------
 
 
@@ -376,27 +448,30 @@ def run_command_script(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_run(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
-    """Load, enlarge by ``factor``, repartition, then time ranking and one recommendation.
+    """Load, resize by ``factor``, repartition, then time ranking and one recommendation.
 
-    Returns one row per step: ``step, seconds, n_rows``. Each step runs to
-    completion; the enlarged table is written once, so the analyses start
-    from stored data.
+    A factor below 1 samples the reviews. Returns one row per step: ``step,
+    seconds, n_rows``. Each step is built and run to completion on the clock;
+    the resized table is written once, so the analyses start from stored data.
     """
     configure(spark)
     timings = []
 
-    def timed(step, frame):
+    def timed(step, build):
         start = time.perf_counter()
+        frame = build()
         n = frame.count()
         timings.append((step, time.perf_counter() - start, n))
+        return frame
+
+    def resize():
+        return materialize(sampling.rebalance(sampling.resize_reviews(reviews, factor, DEFAULT_SEED), 4))
 
-    reviews = load_reviews(spark, tables_dir)
-    timed("load", reviews)
-    enlarged = materialize(sampling.rebalance(sampling.replicate_reviews(reviews, factor), 4))
-    timed("resize_and_repartition", enlarged)
-    timed("rank", ranking.rank_products(enlarged))
-    user = params.busiest_user(enlarged)
-    timed("recommend", recommendation.recommend(enlarged, user))
+    reviews = timed("load", lambda: load_reviews(spark, tables_dir))
+    resized = timed("resize_and_repartition", resize)
+    timed("rank", lambda: ranking.rank_products(resized))
+    user = params.busiest_user(resized)
+    timed("recommend", lambda: recommendation.recommend(resized, user))
     return spark.createDataFrame(timings, "step string, seconds double, n_rows long")
 
 

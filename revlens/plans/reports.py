@@ -70,21 +70,21 @@ def recommend_random_user(
 def yearly_trend_report(
     reviews: DataFrame,
     products: Sequence[str],
-    path: str,
+    folder: str,
     begin: int | None = None,
     end: int | None = None,
-) -> tuple[DataFrame, tuple[int | None, int | None]]:
+) -> tuple[DataFrame, str]:
     """Mean score per product and year in ``[begin, end]``, sorted by year.
 
-    Unknown products raise ``ValueError``. Returns the rows and the year
-    bounds with open ends resolved to the first and last year found, which
-    name the report.
+    Unknown products raise ``ValueError``. The file in ``folder`` is named
+    after the years, with open ends resolved to the first and last year found.
+    Returns the rows and the file's path.
     """
     trends.require_ids(reviews, "product_id", products)
+    first, last = trends.resolve_year_bounds(reviews, products, begin, end)
+    path = f"{folder}/scores-by-year-{first}-to-{last}.csv"
     rows = trends.yearly_trend(reviews, products, begin, end)
-    written = _written(rows, path, ["year", "product_id"])
-    bounds = trends.resolve_year_bounds(reviews, products, begin, end)
-    return written, bounds
+    return _written(rows, path, ["year", "product_id"]), path
 
 
 def monthly_trend_report(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.records import typed_review_columns, with_parsed
 
+RECORD_KEY = ("src_file", "src_offset")
 SOURCE_COLUMNS = ("src_file", "src_offset", "received_at")
 TYPED_COLUMNS = ("user_id", "product_id", "score", "review_time", "helpfulness")
 
@@ -30,20 +31,10 @@ def typed_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = SOURCE_COLUMNS)
     )
 
 
-def cast_reviews(raw: DataFrame) -> DataFrame:
-    """Typed review columns from raw string fields.
-
-    ``raw`` has ``userId, productId, score, time`` as strings and
-    ``helpfulness`` as a percentage; score becomes a double and time a long
-    (null when not a number), ids stay as they are.
-    """
-    return raw.select(
-        F.col("userId").alias("user_id"),
-        F.col("productId").alias("product_id"),
-        F.col("score").try_cast("double").alias("score"),
-        F.col("time").try_cast("long").alias("review_time"),
-        F.col("helpfulness").cast("int").alias("helpfulness"),
-    )
+def latest_records(blocks: DataFrame) -> DataFrame:
+    """The latest delivery of every record, once."""
+    newest = blocks.groupBy(*RECORD_KEY).agg(F.max(F.struct("received_at", "body")).alias("newest"))
+    return newest.select(*RECORD_KEY, "newest.received_at", "newest.body")
 
 
 def spread_records(blocks: DataFrame) -> DataFrame:

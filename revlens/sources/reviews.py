@@ -53,32 +53,6 @@ def complete_reviews(staged: DataFrame) -> DataFrame:
     )
 
 
-#: Columns that identify a staged row by its place in the stored files.
-ROW_KEY = ("_file", "_row")
-
-
-def load_reviews_with_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed review table plus ``_file`` and ``_row``: each row's Parquet file name and index.
-
-    The key is stable across runs, independent of how the scan is split and
-    of where the folder lives, so seeded draws over it repeat exactly without
-    a shuffle.
-    """
-    staged = read_table(spark, tables_dir, "reviews").select(
-        "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    return drop_incomplete(staged).select(
-        "user_id",
-        "product_id",
-        "score",
-        "review_time",
-        helpfulness_pct("helpful_votes", "total_votes").alias("helpfulness"),
-        *ROW_KEY,
-    )
-
-
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed review table of a folder holding the staged ``reviews``."""
     return complete_reviews(read_table(spark, tables_dir, "reviews"))

@@ -24,6 +24,7 @@ from revlens.functions.columns import round_half_up, utc_month, utc_year
 from revlens.operators import helpfulness, neighbors, ranking, trends
 from revlens.operators.recommendation import rating_groups
 from revlens.sources.blocks import ingest_review_blocks
+from revlens.session import materialize
 from revlens.sources.reviews import complete_reviews
 from revlens.streaming import sinks
 
@@ -70,6 +71,19 @@ def _changes_handler(out_dir: str, keys: list[str], schema: str, compact_every:
     return handle
 
 
+def _read_once(handler):
+    """Keep a batch while ``handler`` reads it, so that its state is updated only once."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            handler(df, batch_id)
+        finally:
+            df.unpersist()
+
+    return handle
+
+
 def _start(frame: DataFrame, checkpoint_dir: str, mode: str, handler, name: str) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode(mode)
@@ -201,7 +215,7 @@ def run_rank_products(
         )
         sinks.write_snapshot(top, out_dir, batch_id)
 
-    return _start(stats, checkpoint_dir, "complete", publish, "rank_products")
+    return _start(stats, checkpoint_dir, "complete", _read_once(publish), "rank_products")
 
 
 def read_rank_products(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -230,7 +244,7 @@ def run_user_helpfulness(reviews: DataFrame, out_dir: str, checkpoint_dir: str)
         )
         sinks.write_snapshot(result.select("user_id", "user_helpfulness"), out_dir, batch_id)
 
-    return _start(groups, checkpoint_dir, "complete", publish, "user_helpfulness")
+    return _start(groups, checkpoint_dir, "complete", _read_once(publish), "user_helpfulness")
 
 
 def read_user_helpfulness(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -277,7 +291,7 @@ def run_recommend_requests(
     its own answers and no request is answered twice.
     """
 
-    groups = neighbors.materialized(rating_groups(reviews))
+    groups = materialize(rating_groups(reviews), "rating-groups")
 
     def answer(df: DataFrame, batch_id: int) -> None:
         answers, rejected = neighbors.recommend_batch(reviews, df, groups=groups)
@@ -294,10 +308,14 @@ def read_recommend_answers(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_trend_requests(
     requests: DataFrame, reviews: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
-    """Answer trend requests as they arrive against a static review table."""
+    """Answer trend requests as they arrive against a static review table.
+
+    The reviews are reduced to monthly totals once, before the first batch.
+    """
+    monthly = materialize(trends.monthly_totals(reviews), "monthly-totals")
 
     def answer(df: DataFrame, batch_id: int) -> None:
-        answers, rejected = trends.trend_batch(reviews, df)
+        answers, rejected = trends.trend_batch(reviews, df, monthly)
         sinks.write_appends(answers, f"{out_dir}/answers", batch_id)
         sinks.write_appends(rejected, f"{out_dir}/rejected", batch_id)
 

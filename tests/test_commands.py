@@ -43,7 +43,7 @@ def test_script_log(spark, scratch_dir):
         "ok", "skipped", "invalid", "ok", "failed", "ok", "invalid", "ok", "invalid",
     ]
     assert log[1].n_rows == 5 and log[4].n_rows == 2 and log[6].n_rows == 2 and log[8].n_rows == 1
-    assert "2009 to 2010" in log[6].message
+    assert log[6].report.endswith("P1/scores-by-year-2009-to-2010.csv")
 
 
 @pytest.mark.parametrize("token,expected", [("2009", 2009), ("-", None), ("x", None)])

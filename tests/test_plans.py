@@ -68,3 +68,9 @@ def test_no_cross_joins(reviews, spark):
     for df in frames:
         plan = _plan(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_ranking_scans_the_reviews_once(reviews):
+    top = ranking.rank_products(reviews)
+    top.collect()
+    assert "ReusedExchange" in _plan(top)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import ranking, sampling
 from revlens.plans import jobs
-from revlens.sources.reviews import load_reviews
+from revlens.sources.reviews import load_reviews, read_table
 
 
 @pytest.fixture(scope="module")
@@ -66,22 +66,17 @@ def test_rebalance_keeps_content_and_evens_sizes(reviews):
     assert len(counts) == 4 and max(counts) - min(counts) <= 0.01 * sum(counts)
 
 
-def test_keyed_sample_is_narrow_and_repeatable(spark, tables):
-    from revlens.sources.reviews import ROW_KEY, load_reviews_with_row_key
-
-    keyed = load_reviews_with_row_key(spark, tables["odd"])
-    first = sampling.sample_reviews(keyed, 0.1, 7, row_key=list(ROW_KEY))
-    plan = first._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    try:
-        again = _bag(sampling.sample_reviews(load_reviews_with_row_key(spark, tables["odd"]), 0.1, 7, row_key=list(ROW_KEY)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert _bag(first) == again
-    n = keyed.count()
-    assert abs(sum(again.values()) - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 10
-    assert first.columns == ["user_id", "product_id", "score", "review_time", "helpfulness"]
+def test_sample_is_the_same_in_any_files(spark, tables, scratch_dir):
+    stored = read_table(spark, tables["odd"], "reviews")
+    stored.repartition(3).write.parquet(f"{scratch_dir}/reviews.parquet")
+    first, again = (_bag(jobs.sample_reviews(spark, folder)) for folder in (tables["odd"], scratch_dir))
+    assert first == again and sum(first.values()) > 0
+
+
+def test_benchmark_times_a_smaller_table(spark, tables):
+    rows = {r.step: r for r in jobs.benchmark_run(spark, tables["small"], 0.5).collect()}
+    assert set(rows) == {"load", "resize_and_repartition", "rank", "recommend"}
+    assert 0 < rows["resize_and_repartition"].n_rows < rows["load"].n_rows
 
 
 def test_sampled_ranking_scales_its_prior(spark, tables):
