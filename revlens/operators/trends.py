@@ -8,7 +8,7 @@ range on ``review_time`` so they reach the Parquet scan, and product lists as
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,7 +167,10 @@ def monthly_totals(reviews: DataFrame) -> DataFrame:
 
 
 def trend_batch(
-    reviews: DataFrame, requests: DataFrame, monthly: DataFrame | None = None
+    reviews: DataFrame,
+    requests: DataFrame,
+    monthly: DataFrame | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> tuple[DataFrame, DataFrame]:
     """Answer many yearly and monthly trend requests in one job.
 
@@ -182,15 +185,16 @@ def trend_batch(
     meets the requests; the request side is joined on product id. Both the
     request products and the monthly table are written once, since the
     check, the yearly and the monthly answers all read them. A caller that
-    answers many batches passes a stored ``monthly_totals`` as ``monthly``.
+    answers many batches passes a stored ``monthly_totals`` as ``monthly``;
+    ``store`` writes a frame and returns it read back, as ``Scratch.table`` does.
 
     Returns ``(answers, rejected)``: answers ``request_id, product_id,
     period, avg_score`` and rejected ``request_id, unknown_products``.
     """
-    wanted = materialize(_request_products(requests))
+    wanted = store(_request_products(requests))
     if monthly is None:
         asked = wanted.select("product_id").distinct()
-        monthly = materialize(monthly_totals(reviews.join(asked, "product_id", "left_semi")))
+        monthly = store(monthly_totals(reviews.join(asked, "product_id", "left_semi")))
     known = monthly.select("product_id").distinct().withColumn("known", F.lit(True))
     checked = wanted.join(known, "product_id", "left")
     unknown = checked.where(F.col("known").isNull())

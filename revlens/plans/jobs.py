@@ -29,7 +29,7 @@ from revlens.operators import (
     trends,
 )
 from revlens.plans import params, reports
-from revlens.session import configure, materialize, work_dir, write_and_read
+from revlens.session import Scratch, configure, materialize, work_dir, write_and_read
 from revlens.sources import blocks as block_source
 from revlens.sources.csv import read_csv, write_csv
 from revlens.functions.columns import helpfulness_pct, year_start_epoch
@@ -195,11 +195,11 @@ def monthly_trend_all_products(spark: SparkSession, tables_dir: str) -> DataFram
 
 def trend_batch(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
     """Answer every queued trend request; those for unknown products go to ``rejected_dir``."""
-    answers, rejected = trends.trend_batch(
-        _reviews(spark, tables_dir), read_table(spark, tables_dir, "trend_requests")
-    )
-    _keep(rejected, rejected_dir or work_dir(spark, "rejected-trend-requests"))
-    return answers
+    requests = read_table(spark, tables_dir, "trend_requests")
+    with Scratch(spark, "trend-batch") as scratch:
+        answers, rejected = trends.trend_batch(_reviews(spark, tables_dir), requests, store=scratch.table)
+        _keep(rejected, rejected_dir or work_dir(spark, "rejected-trend-requests"))
+        return scratch.result(answers)
 
 
 # --- recommendation for the busiest reviewer --------------------------------
@@ -277,11 +277,13 @@ def recommend_batch(spark: SparkSession, tables_dir: str, rejected_dir: str | No
 
     Those without a known user go to ``rejected_dir`` with the reason.
     """
-    answers, rejected = neighbors.recommend_batch(
-        _reviews(spark, tables_dir), read_table(spark, tables_dir, "rec_requests")
-    )
-    _keep(rejected, rejected_dir or work_dir(spark, "rejected-recommendation-requests"))
-    return answers
+    requests = read_table(spark, tables_dir, "rec_requests")
+    with Scratch(spark, "recommend-batch") as scratch:
+        answers, rejected = neighbors.recommend_batch(
+            _reviews(spark, tables_dir), requests, store=scratch.table
+        )
+        _keep(rejected, rejected_dir or work_dir(spark, "rejected-recommendation-requests"))
+        return scratch.result(answers)
 
 
 def _before_and_after(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -316,11 +318,15 @@ def train_score_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 
 def top_neighbors_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.top_neighbors_all_users(_reviews(spark, tables_dir))
+    with Scratch(spark, "all-neighbors") as scratch:
+        found = neighbors.top_neighbors_all_users(_reviews(spark, tables_dir), store=scratch.table)
+        return scratch.result(found)
 
 
 def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.recommend_all_users(_reviews(spark, tables_dir))
+    with Scratch(spark, "all-recommendations") as scratch:
+        best = neighbors.recommend_all_users(_reviews(spark, tables_dir), store=scratch.table)
+        return scratch.result(best)
 
 
 # --- sampling and placement --------------------------------------------------

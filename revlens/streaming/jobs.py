@@ -24,7 +24,7 @@ from revlens.functions.columns import round_half_up, utc_month, utc_year
 from revlens.operators import helpfulness, neighbors, ranking, trends
 from revlens.operators.recommendation import rating_groups
 from revlens.sources.blocks import ingest_review_blocks
-from revlens.session import materialize
+from revlens.session import Scratch
 from revlens.sources.reviews import complete_reviews
 from revlens.streaming import sinks
 
@@ -291,14 +291,15 @@ def run_recommend_requests(
     its own answers and no request is answered twice.
     """
 
-    groups = materialize(rating_groups(reviews), "rating-groups")
-
     def answer(df: DataFrame, batch_id: int) -> None:
-        answers, rejected = neighbors.recommend_batch(reviews, df, groups=groups)
-        sinks.write_appends(answers, f"{out_dir}/answers", batch_id)
-        sinks.write_appends(rejected, f"{out_dir}/rejected", batch_id)
+        with Scratch(df.sparkSession, "recommend-requests") as scratch:
+            answers, rejected = neighbors.recommend_batch(reviews, df, groups=groups, store=scratch.table)
+            sinks.write_appends(answers, f"{out_dir}/answers", batch_id)
+            sinks.write_appends(rejected, f"{out_dir}/rejected", batch_id)
 
-    return _start(requests, checkpoint_dir, "append", answer, "recommend_requests")
+    with Scratch(reviews.sparkSession, "rating-groups") as tables:
+        groups = tables.table(rating_groups(reviews))
+        return _start(requests, checkpoint_dir, "append", answer, "recommend_requests")
 
 
 def read_recommend_answers(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -312,14 +313,16 @@ def run_trend_requests(
 
     The reviews are reduced to monthly totals once, before the first batch.
     """
-    monthly = materialize(trends.monthly_totals(reviews), "monthly-totals")
 
     def answer(df: DataFrame, batch_id: int) -> None:
-        answers, rejected = trends.trend_batch(reviews, df, monthly)
-        sinks.write_appends(answers, f"{out_dir}/answers", batch_id)
-        sinks.write_appends(rejected, f"{out_dir}/rejected", batch_id)
-
-    return _start(requests, checkpoint_dir, "append", answer, "trend_requests")
+        with Scratch(df.sparkSession, "trend-requests") as scratch:
+            answers, rejected = trends.trend_batch(reviews, df, monthly, scratch.table)
+            sinks.write_appends(answers, f"{out_dir}/answers", batch_id)
+            sinks.write_appends(rejected, f"{out_dir}/rejected", batch_id)
+
+    with Scratch(reviews.sparkSession, "monthly-totals") as tables:
+        monthly = tables.table(trends.monthly_totals(reviews))
+        return _start(requests, checkpoint_dir, "append", answer, "trend_requests")
 
 
 def read_trend_answers(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import catalogue, prediction, recommendation
 from revlens.plans import jobs
+from revlens.session import checkpoint_root
 from revlens.sources.blocks import ingest_review_blocks, latest_records
 from revlens.sources.reviews import load_reviews, read_table
 
@@ -61,8 +63,14 @@ def test_refreshed_tables(spark, tables, scratch_dir):
 
 
 def test_rejected_requests_are_written(spark, tables, scratch_dir):
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"), "revlens")
+    scratch.mkdir(exist_ok=True)
+    before = set(scratch.iterdir())
     jobs.recommend_batch(spark, tables["odd"], scratch_dir + "/users")
     jobs.trend_batch(spark, tables["odd"], scratch_dir + "/products")
+    # Tables that a job writes for itself are gone once it has returned.
+    left = set(scratch.iterdir()) - before
+    assert {path.name.rsplit("-", 1)[0] for path in left} == {"recommend-batch-result", "trend-batch-result"}
     users = {r.user_id for r in load_reviews(spark, tables["odd"]).select("user_id").distinct().collect()}
     requests = read_table(spark, tables["odd"], "rec_requests").collect()
     rejected = spark.read.parquet(scratch_dir + "/users").collect()
