@@ -2,16 +2,17 @@
 
 Every document gets a signature of 128 MinHash values over its five-word
 shingles. Documents with equal shingle sets collapse to one representative.
-The representatives are sorted in several orders, each starting at another
-place of the signature. In each order, documents that share a prefix form a
-region. A region that holds too many documents is cut where the next value
-differs, so dense regions use longer prefixes than sparse ones, and a document
-stays with the neighbours that share its longest prefix.
-
-Within a region the signatures estimate all similarities. Out of the pairs
-above a lenient floor, several disjoint spanning forests of the most similar
-ones go on to be confirmed on full shingle sets: enough to keep everything
-connected that belongs together, yet only a few pairs per document.
+The representatives are dealt into regions several times: documents of one region
+share a run of signature values, each time another run. Within a region the
+signatures estimate all similarities. Out of the pairs above a lenient floor,
+several disjoint spanning forests of the most similar ones go on to be confirmed
+on full shingle sets. A crowded region is first compared in random parts.
+
+That links most of what belongs together with a few pairs per document. What
+it leaves open are documents of one region that have other pairs, but ended up in
+different groups, such as copies that resemble only their common original. Their
+shingle sets are compared directly, all those outside the region's main group
+with the whole region, in blocks that different tasks can take.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ from revlens.llm.words import shingle_set, text_bytes
 from revlens.session import Scratch
 
 VALUES = 128
+#: Runs of signature values that make regions, and their length.
 ORDERS = 16
-#: Signature values that an order sorts by, and that a region shares at least.
-SORTED_VALUES = 8
 SHARED_VALUES = 4
-#: Documents compared with each other at once.
+#: Documents compared with each other at once, about.
 REGION_SIZE = 1024
 #: How far the estimate may fall below the threshold: four standard deviations.
 MARGIN = 0.13
@@ -65,9 +65,11 @@ def near_duplicates(
             .agg(F.min(F.struct("doc", "signature", "lanes")).alias("first"))
             .select("set_id", "first.*")
         )
-        pairs = scratch.table(_candidates(sets, percent))
-        links = _confirmed(docs, pairs, percent)
-        components = connected_components(links, scratch)
+        found = scratch.table(_candidates(sets, percent, scratch))
+        pairs = scratch.table(found.where("region IS NULL").select("a", "b").distinct())
+        components = connected_components(_confirmed(docs, pairs, percent), scratch)
+        left_open = found.where("region IS NOT NULL").select("region", F.col("a").alias("doc"))
+        components = _join_open_groups(docs, left_open, components, percent, scratch)
         groups = sets.select("set_id", "doc").join(
             components.withColumnRenamed("node", "doc"), "doc", "left"
         )
@@ -119,121 +121,85 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return signature
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that the sorted orders bring together."""
+def _candidates(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``a``, ``b`` to confirm, and documents ``a`` with other pairs in a ``region``."""
     step = 4 * VALUES // ORDERS
-    ordered = sets.select(
+    run = F.expr(f"substring(signature, {step} * tree + 1, {4 * SHARED_VALUES})")
+    dealt = sets.select(
         F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"),
         "doc",
         "lanes",
         F.concat("signature", "signature").alias("signature"),
-    ).select(
-        "tree",
-        F.expr(f"substring(signature, {step} * tree + 1, {4 * SORTED_VALUES})").alias("prefix"),
-        F.xxhash64("tree", "doc").alias("tie"),
-        "doc",
-        "lanes",
+    ).select(F.xxhash64("tree", run).alias("region"), "doc", "lanes")
+    sizes = scratch.table(dealt.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"))
+    crowded = sizes.where(F.col("size") > REGION_SIZE)
+    parts = F.ceil(F.col("size") / REGION_SIZE)
+    part = F.when(parts.isNotNull(), F.pmod(F.xxhash64("doc", "region"), parts)).otherwise(0)
+    shared = (
+        probable_matches(dealt, "region", sizes.select("region"))
+        .join(F.broadcast(crowded), "region", "left")
+        .select("region", part.alias("part"), parts.isNotNull().alias("crowded"), "doc", "lanes")
     )
-    keys = ["tree", "prefix", "tie"]
     floor = int((percent / 100 - MARGIN) * VALUES)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trees, prefixes, docs, lanes in _whole_regions(batches):
-            left, right = [], []
-            for start, end in regions(trees, prefixes):
-                for a, b in spanning_pairs(lanes[start:end], floor):
-                    left.append(docs[start + a])
-                    right.append(docs[start + b])
+        for keys, crowds, docs, lanes in _whole_regions(batches):
+            left, right, open_docs, open_regions = [], [], [], []
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            bounds = [0, *changes.tolist(), len(keys)]
+            for start, end in zip(bounds, bounds[1:]):
+                chosen, others = spanning_pairs(lanes[start:end], floor) if end - start > 1 else ([], [])
+                left += [docs[start + a] for a, _ in chosen]
+                right += [docs[start + b] for _, b in chosen]
+                others = range(end - start) if crowds[start] else others
+                open_docs += [docs[start + i] for i in others]
+                open_regions += [keys[start, 0]] * len(others)
             found = np.array([left, right], np.int64).reshape(2, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.min(axis=0)), pa.array(found.max(axis=0))], ["a", "b"]
-            )
+            columns = [
+                [*found.min(axis=0).tolist(), *open_docs],
+                [*found.max(axis=0).tolist(), *[None] * len(open_docs)],
+                [*[None] * len(left), *open_regions],
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "region"])
 
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ordered.repartitionByRange(partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(pairs, "a long, b long")
-        .distinct()
+        shared.repartition("region", "part")
+        .sortWithinPartitions("region", "part")
+        .mapInArrow(pairs, "a long, b long, region long")
     )
 
 
 def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Columns of the batches, moving a last region that may go on to the next batch.
-
-    A region longer than a batch is passed on in parts; it would be cut anyway.
-    """
+    """Columns of the batches, moving the last region to the next batch, where it may go on."""
     held = None
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = (
-            batch.column("tree").to_numpy(),
-            _matrix(batch.column("prefix"), np.dtype(">u4")),
+            np.stack([batch.column("region").to_numpy(), batch.column("part").to_numpy()], axis=1),
+            batch.column("crowded").to_numpy(zero_copy_only=False),
             batch.column("doc").to_numpy(),
-            _matrix(batch.column("lanes"), np.dtype(np.uint8)),
+            np.frombuffer(b"".join(batch.column("lanes").to_pylist()), np.uint8).reshape(-1, VALUES),
         )
         if held is not None:
             columns = tuple(np.concatenate(pair) for pair in zip(held, columns))
-        trees, prefixes = columns[:2]
-        differs = (trees != trees[-1]) | (
-            prefixes[:, :SHARED_VALUES] != prefixes[-1, :SHARED_VALUES]
-        ).any(axis=1)
-        cut = int(np.flatnonzero(differs)[-1]) + 1 if differs.any() else 0
-        if len(trees) - cut > 4 * REGION_SIZE:
-            cut = len(trees)
-        yield tuple(column[:cut] for column in columns)
+        differs = np.flatnonzero((columns[0] != columns[0][-1]).any(axis=1))
+        cut = int(differs[-1]) + 1 if len(differs) else 0
+        if cut:
+            yield tuple(column[:cut] for column in columns)
         held = tuple(column[cut:] for column in columns)
     if held is not None:
         yield held
 
 
-def _matrix(column: pa.Array, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
-
-
-def regions(trees: np.ndarray, prefixes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of the groups of sorted rows to compare, at most ``REGION_SIZE`` rows each."""
-    if not len(trees):
-        return
-    changes = np.ones(prefixes.shape, bool)
-    changes[1:] = np.logical_or.accumulate(prefixes[1:] != prefixes[:-1], axis=1)
-    changes[1:] |= (trees[1:] != trees[:-1])[:, None]
-    bounds = np.append(np.flatnonzero(changes[:, SHARED_VALUES - 1]), len(trees))
-    for i in np.flatnonzero(np.diff(bounds) > 1):
-        yield from _split(changes, int(bounds[i]), int(bounds[i + 1]), SHARED_VALUES)
-
-
-def _split(changes: np.ndarray, start: int, end: int, depth: int) -> Iterator[tuple[int, int]]:
-    if end - start <= REGION_SIZE:
-        yield start, end
-    elif depth == changes.shape[1]:
-        for part in range(start, end - 1, REGION_SIZE - 1):
-            yield part, min(part + REGION_SIZE, end)
-    else:
-        inner = start + 1 + np.flatnonzero(changes[start + 1 : end, depth])
-        bounds = [start, *inner.tolist(), end]
-        first = start
-        for left, right in zip(bounds, bounds[1:]):
-            if right - first > REGION_SIZE:
-                if left > first:
-                    yield first, left
-                first = left
-                if right - left > REGION_SIZE:
-                    yield from _split(changes, left, right, depth + 1)
-                    first = right
-        if end > first:
-            yield first, end
-
-
-def spanning_pairs(lanes: np.ndarray, floor: int) -> list[tuple[int, int]]:
+def spanning_pairs(lanes: np.ndarray, floor: int) -> tuple[list[tuple[int, int]], list[int]]:
     """Pairs of rows that agree in ``floor`` or more lanes, enough to span their groups.
 
     Takes several maximum spanning forests in turn, each without the pairs of
-    those before it.
+    those before it. Also returns the rows that have further such pairs.
     """
     if len(lanes) == 2:
-        return [(0, 1)] if np.count_nonzero(lanes[0] == lanes[1]) >= floor else []
+        return [(0, 1)] if np.count_nonzero(lanes[0] == lanes[1]) >= floor else [], []
     agree = np.empty((len(lanes), len(lanes)), np.int16)
     step = max(1, (1 << 22) // lanes.size)
     for start in range(0, len(lanes), step):
@@ -248,7 +214,7 @@ def spanning_pairs(lanes: np.ndarray, floor: int) -> list[tuple[int, int]]:
         for a, b in forest:
             agree[a, b] = agree[b, a] = 0
             pairs.append((int(rows[a]), int(rows[b])))
-    return pairs
+    return pairs, rows[(agree >= floor).any(axis=1)].tolist()
 
 
 def _spanning_forest(weights: np.ndarray, floor: int) -> list[tuple[int, int]]:
@@ -283,11 +249,93 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(first) + len(second) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
-    texts = probable_matches(docs, "doc", ids).dropDuplicates(["doc"])
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
     return (
         pairs.join(texts.toDF("a", "text_a"), "a")
         .join(texts.toDF("b", "text_b"), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(confirm, "a long, b long")
     )
+
+
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return probable_matches(docs, "doc", ids).dropDuplicates(["doc"])
+
+
+def _join_open_groups(
+    docs: DataFrame, left_open: DataFrame, components: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
+    """``components`` with the links that regions of several groups still hide."""
+    members = scratch.table(
+        left_open.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
+            "region", "doc", F.coalesce("component", "doc").alias("component")
+        )
+    )
+    unsettled = scratch.table(
+        members.groupBy("region", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("region")
+        .agg(F.max_by("component", "size").alias("main"), F.sum("size").alias("all"), F.max("size").alias("largest"))
+        .where("all > largest")
+        .select(
+            "region",
+            "main",
+            F.ceil((F.col("all") - F.col("largest")) / REGION_SIZE).alias("rows"),
+            F.ceil(F.col("all") / REGION_SIZE).alias("columns"),
+        )
+    )
+    if unsettled.isEmpty():
+        return components
+    members = scratch.table(members.join(unsettled, "region"))
+    place = F.xxhash64("doc", "region")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    outside = members.where("component != main").select(
+        "region", F.pmod(place, "rows").alias("row"), every("columns").alias("column"), "doc", "component", F.lit(True).alias("outside")
+    )
+    whole = members.select(
+        "region", every("rows").alias("row"), F.pmod(place, "columns").alias("column"), "doc", "component", F.lit(False).alias("outside")
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        sets = [shingle_set(text) for text in text_bytes(block.column("text").combine_chunks())]
+        groups = block.column("component").to_numpy()
+        is_outside = block.column("outside").to_numpy()
+        left, right = np.flatnonzero(is_outside), np.flatnonzero(~is_outside)
+        similar = similar_sets([sets[i] for i in left], [sets[i] for i in right], percent)
+        similar &= groups[left][:, None] != groups[right]
+        a, b = np.nonzero(similar)
+        links = np.unique(np.stack([groups[left[a]], groups[right[b]]], axis=1), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    links = (
+        outside.union(whole)
+        .join(_texts(docs, members.select("doc")), "doc")
+        .groupBy("region", "row", "column")
+        .applyInArrow(compare, "a long, b long")
+    )
+    return connected_components(components.toDF("a", "b").union(links), scratch)
+
+
+def similar_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` (rows) and ``right`` (columns) have that Jaccard similarity."""
+    sizes = [np.array([len(values) for values in side], np.int64) for side in (left, right)]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    if not shared.size:
+        return shared > 0
+    flat = [np.concatenate(side) for side in (left, right)]
+    common = np.intersect1d(*flat)
+    places = []
+    for values, counts in zip(flat, sizes):
+        found = np.isin(values, common)
+        columns = np.searchsorted(common, values[found])
+        order = np.argsort(columns)
+        places.append((np.repeat(np.arange(len(counts)), counts)[found][order], columns[order]))
+    for start in range(0, len(common), 4096):
+        tables = []
+        for (rows, columns), counts in zip(places, sizes):
+            first, last = np.searchsorted(columns, [start, start + 4096])
+            table = np.zeros((len(counts), 4096), np.float32)
+            table[rows[first:last], columns[first:last] - start] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return 100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64))

@@ -56,3 +56,16 @@ def test_empty_table_and_null_ids(documents):
     assert near_dedup.near_duplicates(documents({})).count() == 0
     rows = near_dedup.near_duplicates(documents([(None, "a b"), (None, "a b"), (3, "a b")])).collect()
     assert sorted((row.component_id or 0, row.kept) for row in rows) == [(0, True), (0, True), (3, True)]
+
+
+def test_copies_that_resemble_only_their_original(documents, prose):
+    original = prose(1, 400)
+    texts = {0: " ".join(original)}
+    rng = random.Random(3)
+    for doc in range(1, 3001):
+        words = list(original)
+        for place in rng.sample(range(5, 395, 10), 6):
+            words[place] = f"new{doc}"
+        texts[doc] = " ".join(words)
+    rows = near_dedup.near_duplicates(documents(texts)).collect()
+    assert {row.component_id for row in rows} == {0}
