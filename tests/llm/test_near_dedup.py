@@ -69,3 +69,14 @@ def test_copies_that_resemble_only_their_original(documents, prose):
         texts[doc] = " ".join(words)
     rows = near_dedup.near_duplicates(documents(texts)).collect()
     assert {row.component_id for row in rows} == {0}
+
+
+def test_groups_do_not_depend_on_partitions(spark, documents, prose):
+    texts = edited_copies(prose, 12)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = near_dedup.near_duplicates(documents(texts)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {row.doc_id: row.component_id for row in rows} == groups_by_brute_force(texts)
