@@ -1,15 +1,16 @@
 """License notices in documents, with how much of a notice matches and where.
 
-The templates' word sequences are hashed and winnowed: of every few neighbours
-the smallest hash is kept. An inverted index maps these fingerprints to their
-places in the templates. A document whose sequences hit the index gets
-candidates: a template and a place where it would start. Each is settled by an
-alignment of words within a narrow band around that place, so changed, missing
-and added words do not hide a notice.
+A template is looked for where one of its words stands that no sufficient match
+can do without: a word that tells licenses apart or, in texts without such
+words, one of the longest, of which a match may miss all but one. Each place is
+settled by an alignment of words within a narrow band, so changed, missing and
+added words do not hide a notice. Only the words that tell licenses and their
+versions apart have to be there, and no others of their kind in between.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,21 +19,93 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import sequence_hashes, text_bytes, word_hashes, word_starts
+from revlens.llm.words import text_bytes, word_hashes, word_starts
 
-#: Words hashed together, and neighbours of which one hash is kept.
-SEQUENCE = 3
-WINNOW = 3
 #: Words by which an alignment may drift from its start.
 BAND = 8
 COVERAGE = 0.8
 
-#: Notices and permission texts of common licenses.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+#: Words that tell licenses apart, the most telling first.
+DECIDING = (
+    "apache mozilla mpl eclipse epl isc mit bsd 0bsd zlib boost unlicense cc0 wtfpl cddl eupl artistic ofl affero lesser "
+    "agpl lgpl gpl agplv3 lgplv3 gplv3 gplv2 documentation attribution general cc "
+    "noncommercial noderivatives sharealike nc nd sa by clause 0 1 2 3 4 5 6 7 8 9"
+).split()
+#: Those of them that name another license when added to a notice.
+QUALIFYING = "affero lesser noncommercial noderivatives sharealike nc nd sa 0 1 2 3 4 5 6 7 8 9".split()
+
+LEADS = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "Available under",
+    "This work is licensed under",
+    "Under the terms of",
+)
+
+#: How notices name licenses. A name without a version serves notices that give none or an unknown one.
+NAMES = {
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "Apache": ["the Apache License"],
+    "Apache-1.1": ["the Apache License, Version 1.1"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "Apache 2.0"],
+    "BSD": ["the BSD License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "0BSD": ["the 0BSD License"],
+    "MPL": ["the Mozilla Public License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1", "the MPL 1.1"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the MPL 2.0"],
+    "EPL": ["the Eclipse Public License"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0", "the EPL 1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0", "the EPL 2.0"],
+    "GPL": ["the GNU General Public License", "the GNU GPL"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL version 3", "the GPLv3"],
+    "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the GNU LGPL version 2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU LGPL version 3", "the LGPLv3"],
+    "AGPL": ["the GNU Affero General Public License", "the GNU AGPL"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL version 3", "the AGPLv3"],
+    "GFDL": ["the GNU Free Documentation License"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
+    "Unlicense": ["the Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "the CC0 license"],
+    "Zlib": ["the zlib License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "CDDL-1.0": ["the CDDL 1.0"],
+    "EUPL-1.2": ["the EUPL 1.2"],
+    "Artistic-2.0": ["the Artistic License 2.0"],
+    "OFL-1.1": ["the SIL OFL 1.1"],
+    "WTFPL": ["the WTFPL license"],
+}
+for _parts, _full in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NAMES[f"CC-{_parts}"] = [f"CC {_parts}", f"a Creative Commons {_full} License"]
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _kind = "International" if _version == "4.0" else "Unported" if _version == "3.0" else "Generic"
+        NAMES[f"CC-{_parts}-{_version}"] = [
+            f"CC {_parts} {_version}",
+            f"a Creative Commons {_full} {_version} {_kind} License",
+        ]
+
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+_BY_FSF = "General Public License as published by the Free Software Foundation"
+
+#: Notices and permission texts of common licenses; a license may have several.
+TEMPLATES: dict[str, str | list[str]] = {
+    license: [f"{lead} {name}" for name in names for lead in LEADS] + [f"SPDX-License-Identifier: {license}"]
+    for license, names in NAMES.items()
+} | {
     "MIT text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files, to deal in the Software without restriction, including "
@@ -43,9 +116,40 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met"
     ),
-    "GPL text": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation"
+    "BSD-3-Clause text": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission"
+    ),
+    "GPL text": f"{_FREE} {_BY_FSF}",
+    "GPL-2.0 text": f"{_FREE} {_BY_FSF}; either version 2 of the License",
+    "GPL-3.0 text": f"{_FREE} {_BY_FSF}, either version 3 of the License",
+    "LGPL text": f"{_FREE} Lesser {_BY_FSF}",
+    "LGPL-2.1 text": f"{_FREE} Lesser {_BY_FSF}; either version 2.1 of the License",
+    "LGPL-3.0 text": f"{_FREE} Lesser {_BY_FSF}, either version 3 of the License",
+    "AGPL text": f"{_FREE} Affero {_BY_FSF}",
+    "AGPL-3.0 text": f"{_FREE} Affero {_BY_FSF}, either version 3 of the License",
+    "MPL-2.0 text": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "0BSD text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted"
+    ),
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "Unlicense text": "This is free and unencumbered software released into the public domain",
+    "CC0 text": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+        "to this work"
+    ),
+    "Zlib text": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions"
+    ),
+    "BSL text": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license to use, reproduce, display, distribute, "
+        "execute, and transmit the Software"
     ),
 }
 
@@ -64,49 +168,95 @@ class Match(NamedTuple):
     end: int
 
 
+class Template(NamedTuple):
+    """The words of a template, and those that have to be in a match."""
+
+    license: str
+    words: np.ndarray
+    values: list[int]
+    deciding: frozenset[int]
+
+
+def _hashes(text: str) -> np.ndarray:
+    return word_hashes(text.encode().translate(_PLAIN))
+
+
 class TemplateIndex:
-    """Winnowed fingerprints of templates and their places."""
-
-    def __init__(self, templates: dict[str, str]):
-        self.words = {name: word_hashes(text.encode().translate(_PLAIN)) for name, text in templates.items()}
-        self.places: dict[int, list[tuple[str, int]]] = {}
-        for name, words in self.words.items():
-            hashes = sequence_hashes(words, min(SEQUENCE, max(len(words), 1)))
-            last = max(1, len(hashes) - WINNOW + 1)
-            for place in {start + int(hashes[start : start + WINNOW].argmin()) for start in range(last)}:
-                self.places.setdefault(int(hashes[place]), []).append((name, place))
+    """Templates by words of which every sufficient match has one."""
+
+    def __init__(self, templates: dict[str, str | list[str]]):
+        ranks = {word: rank for rank, word in enumerate(_hashes(" ".join(DECIDING)).tolist())}
+        self.qualifying = frozenset(_hashes(" ".join(QUALIFYING)).tolist())
+        self.places: dict[int, list[tuple[Template, int]]] = {}
+        for name, texts in templates.items():
+            for text in [texts] if isinstance(texts, str) else texts:
+                words = _hashes(text)
+                values = words.tolist()
+                # In a long text, such words are as dispensable as others unless they name a version.
+                deciding = frozenset(ranks.keys() & values)
+                if len(values) > 20:
+                    deciding &= self.qualifying
+                template = Template(name, words, values, deciding)
+                if deciding:
+                    places = [values.index(min(deciding, key=ranks.get))]
+                else:
+                    lengths = [len(word) for word in text.encode().translate(_PLAIN).split()]
+                    missing = len(values) - math.ceil(COVERAGE * len(values))
+                    places = sorted(range(len(values)), key=lambda i: -lengths[i])[: missing + 1]
+                for place in places:
+                    self.places.setdefault(values[place], []).append((template, place))
         self.hashes = np.sort(np.array(list(self.places), np.uint64))
 
     def find(self, text: bytes) -> list[Match]:
         """The templates of which ``text`` holds ``COVERAGE`` or more, without overlaps."""
         plain = text.translate(_PLAIN)
         words = word_hashes(plain)
-        hashes = sequence_hashes(words, SEQUENCE)
-        if not len(hashes) or not len(self.hashes):
+        if not len(words) or not len(self.hashes):
             return []
-        near = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        hits = np.flatnonzero(self.hashes[near] == hashes)
-        candidates = {
-            (name, (int(hit) - place) // BAND)
-            for hit in hits
-            for name, place in self.places[int(hashes[hit])]
-        }
-        starts = word_starts(plain) if candidates else words
-        found = []
-        for name, step in sorted(candidates):
-            first = max(0, step * BAND - BAND // 2)
-            matched, left, right = align(self.words[name], words[first : first + len(self.words[name]) + 3 * BAND])
-            if matched >= COVERAGE * len(self.words[name]):
-                start = int(starts[first + left])
-                tail = plain[int(starts[first + right]) :].split(None, 1)[0]
-                end = int(starts[first + right]) + len(tail)
-                found.append((matched, Match(name, matched / len(self.words[name]), start, end)))
+        near = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        found = set()
+        for hit in np.flatnonzero(self.hashes[near] == words).tolist():
+            found.update(self._matches_at(words, hit))
+        if not found:
+            return []
+        starts = word_starts(plain)
         best: list[Match] = []
-        for _, match in sorted(found, key=lambda item: (-item[0], item[1].start, item[1].license)):
-            if all(match.end <= other.start or match.start >= other.end for other in best):
-                best.append(match)
+        for matched, share, left, right, name in sorted(found, key=lambda m: (-m[0], -m[1], *m[2:])):
+            start, last = int(starts[left]), int(starts[right])
+            end = last + len(plain[last:].split(None, 1)[0])
+            if all(end <= other.start or start >= other.end for other in best):
+                best.append(Match(name, share, start, end))
         return sorted(best, key=lambda match: match.start)
 
+    def _matches_at(self, words: np.ndarray, hit: int) -> list[tuple[int, float, int, int, str]]:
+        """Words matched, their share, the first and last of them, and the license of matches around a word."""
+        around: dict[tuple[int, int], frozenset[int]] = {}
+        candidates = []
+        for template, place in self.places[int(words[hit])]:
+            first = max(0, hit - place - BAND)
+            end = hit - place + len(template.values) + 2 * BAND
+            if (first, end) not in around:
+                around[first, end] = frozenset(words[first:end].tolist())
+            there = around[first, end]
+            if template.deciding <= there:
+                most = sum(word in there for word in template.values)
+                if most >= COVERAGE * len(template.values):
+                    candidates.append((most, most / len(template.values), first, end, template))
+        found = []
+        best = (0, 0.0)
+        for most, share, first, end, template in sorted(candidates, key=lambda c: (-c[0], -c[1])):
+            if (most, share) <= best:
+                break
+            matched, left, right = align(template.words, words[first:end])
+            span = frozenset(words[first + left : first + right + 1].tolist())
+            foreign = (span & self.qualifying) - template.deciding
+            if matched >= COVERAGE * len(template.values) and template.deciding <= span and not foreign:
+                share = matched / len(template.values)
+                found.append((matched, share, first + left, first + right, template.license))
+                if first + left <= hit <= first + right:
+                    best = max(best, (matched, share))
+        return found
+
 
 def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """Most template words found in order in ``words``, and the first and last of them there.
@@ -136,7 +286,7 @@ def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 def find_licenses(
     docs: DataFrame,
-    templates: dict[str, str] = TEMPLATES,
+    templates: dict[str, str | list[str]] = TEMPLATES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:

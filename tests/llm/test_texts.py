@@ -109,3 +109,18 @@ def test_license_notices(documents, odd_texts, prose):
     assert [(row.doc_id, row.license) for row in rows] == [(20, "MIT"), (22, "BSD text"), (22, "MIT")]
     assert texts[20].encode()[rows[0].start : rows[0].end].decode().rstrip(".") == notice
     assert all(row.coverage >= 0.8 for row in rows)
+
+
+def test_license_versions_and_relatives():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 7": "GPL",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Released under the ISC License": "ISC",
+        "Distributed under the Mozilla Public License, version 2.0": "MPL-2.0",
+    }
+    for notice, license in notices.items():
+        assert [match.license for match in index.find(f"x y {notice}. z".encode())] == [license], notice
