@@ -124,3 +124,15 @@ def test_license_versions_and_relatives():
     }
     for notice, license in notices.items():
         assert [match.license for match in index.find(f"x y {notice}. z".encode())] == [license], notice
+
+
+def test_license_notices_with_a_word_left_out(prose):
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    filler = " ".join(prose(3, 30))
+    for license, texts in licenses.TEMPLATES.items():
+        for text in [texts] if isinstance(texts, str) else texts:
+            words = text.encode().translate(licenses._PLAIN).decode().split()
+            for i, word in enumerate(words):
+                if len(words) >= 5 and word not in licenses.DECIDING:
+                    changed = " ".join([filler, *words[:i], *words[i + 1 :], filler])
+                    assert [match.license for match in index.find(changed.encode())] == [license], (text, word)
