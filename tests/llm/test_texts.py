@@ -136,3 +136,13 @@ def test_license_notices_with_a_word_left_out(prose):
                 if len(words) >= 5 and word not in licenses.DECIDING:
                     changed = " ".join([filler, *words[:i], *words[i + 1 :], filler])
                     assert [match.license for match in index.find(changed.encode())] == [license], (text, word)
+
+
+def test_most_short_repeats_hold_a_whole_phrase(prose):
+    found = 0
+    for seed in range(0, 1200, 3):
+        passage = prose(seed, 20)
+        texts = [" ".join(prose(seed + i, 40) + passage + prose(seed + i + 5000, 40)) for i in (1, 2)]
+        first, second = (set(lm_scoring.phrases_of(text.encode())[1]) for text in texts)
+        found += bool(first & second)
+    assert found > 0.6 * 400
