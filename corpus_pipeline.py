@@ -15,7 +15,7 @@ from revlens.llm.jobs import read_documents, tokenizer_file
 from revlens.llm.mixing import mix_sources, take_mix
 from revlens.llm.near_dedup import near_duplicates
 from revlens.llm.packing import pack_documents
-from revlens.llm.prefilter import without
+from revlens.llm.prefilter import flag_probable_matches, without
 from revlens.llm.substring_dedup import remove_repeats
 from revlens.llm.toxicity import THRESHOLD, toxicity_of, train
 from revlens.session import materialize
@@ -34,8 +34,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return without(docs, "doc_id", near_duplicates(docs).where("NOT kept").select("doc_id"))
+    """Keep the document with the smallest id of every group of near copies.
+
+    Of rows that repeat an id, only the first in the order of their columns stays.
+    """
+    kept = without(docs, "doc_id", near_duplicates(docs).where("NOT kept").select("doc_id"))
+    repeated = kept.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    flagged = flag_probable_matches(kept, "doc_id", repeated, "may_repeat")
+    firsts = flagged.where("may_repeat").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("first"))
+    return flagged.where("NOT may_repeat").drop("may_repeat").union(firsts.select("first.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

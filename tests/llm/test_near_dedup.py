@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from revlens.llm import near_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,3 +81,9 @@ def test_groups_do_not_depend_on_partitions(spark, documents, prose):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert {row.doc_id: row.component_id for row in rows} == groups_by_brute_force(texts)
+
+
+def test_pipeline_keeps_one_row_of_each_id(spark, documents):
+    docs = documents([(1, "a b c"), (1, "a b c"), (2, "d e f"), (None, "g"), (None, "g")])
+    rows = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, row.text) for row in rows) == [(0, "g"), (0, "g"), (1, "a b c"), (2, "d e f")]
