@@ -17,6 +17,7 @@ from revlens.llm.mixing import mix_sources
 from revlens.llm.near_dedup import near_duplicates
 from revlens.llm.packing import pack_documents
 from revlens.llm.quality import judge_quality
+from revlens.llm.simhash import simhash_groups
 from revlens.llm.substring_dedup import remove_repeats
 from revlens.llm.toxicity import score_toxicity, train
 from revlens.llm.training_order import token_sequences, write_training_order
@@ -37,6 +38,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, tables_dir))
 
 
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of those that differ in two bits at most."""
+    return simhash_groups(read_documents(spark, tables_dir))
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 ids."""
     return pack_documents(read_documents(spark, tables_dir), tokenizer_file(tokenizer_dir))
