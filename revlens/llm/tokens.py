@@ -23,7 +23,9 @@ class WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in ".,;:!?" and (stem := word[:-1]).isalpha():
+        stem = word[:-1]
+        # A capital may become a letter and a combining mark, which joins the mark after it.
+        if word[-1:] in ".,;:!?" and stem.isalpha() and (stem.isascii() or stem.lower().isalpha()):
             frequent = stem in self
             ids = self[stem] + self[word[-1]]
             if frequent:
@@ -42,17 +44,22 @@ class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
     Right for tokenizers that ignore case and whose tokens never span white
-    space or join letters with marks. Strings of special tokens in a text count
-    as ordinary text.
+    space or join letters with marks. Gives the ids that the unchanged tokenizer
+    gives for the whole text; a text that holds a special token's string, whose id
+    then stands for it, goes through the tokenizer as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.ids = WordIds(self.tokenizer)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        ordinary = Tokenizer.from_file(path)
+        ordinary.encode_special_tokens = True
+        self.ids = WordIds(ordinary)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         ids = self.ids
         if text.isascii() or is_latin(text):
             text = text.lower()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from revlens.llm.packing import first_fit, pack_documents
 from revlens.llm.tokens import word_encoder
@@ -21,11 +23,22 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache
+def unchanged_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def ids_of(path: str, text: str | None) -> list[int]:
-    return word_encoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return unchanged_tokenizer(path).encode(text or "", add_special_tokens=False).ids
+
+
+PARTS = st.sampled_from([*"aAbé'sST.,! \n\t09ΣİK<|>\u0301\xa0\u2028ßªµǅ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"])
 
 
-@given(st.text(alphabet=st.sampled_from("aAbé'sST.,! \n\t09ΣİK<|endoftext|>́ "), max_size=40))
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(PARTS | st.characters(exclude_categories=["Cs"]), max_size=30).map("".join))
+@example("İ.")
+@example("a<|startoftext|>b.")
 def test_words_encode_like_whole_texts(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert np.frombuffer(word_encoder(path).encode(text), "<u4").tolist() == ids_of(path, text)
