@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from revlens.operators import (
     catalogue,
     helpfulness,
+    history,
     neighbors,
     prediction,
     ranking,
     recommendation,
+    rings,
     sampling,
     trends,
 )
@@ -115,6 +117,18 @@ def latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(clean_latest(read_table(spark, tables_dir, "reviews")), "latest-reviews")
 
 
+def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of reviewers who gave the same products the same scores at about the same time."""
+    return rings.reviewer_rings(_reviews(spark, tables_dir))
+
+
+def reviewer_state_at_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about the user when each recommendation was requested."""
+    configure(spark)
+    loaded = drop_incomplete(read_table(spark, tables_dir, "reviews"))
+    return history.reviewer_state_at_request(read_table(spark, tables_dir, "rec_requests"), loaded)
+
+
 def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-product activity, distinct reviewers and score spread."""
     return catalogue.product_review_summary(_reviews(spark, tables_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -43,6 +44,8 @@ def _close(a, b) -> bool:
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
+    if isinstance(a, datetime) and isinstance(b, datetime):
+        return a.astimezone(timezone.utc) == b.astimezone(timezone.utc)
     return a == b
 
 
