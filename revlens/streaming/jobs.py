@@ -84,7 +84,8 @@ def _read_once(handler):
     return handle
 
 
-def _start(frame: DataFrame, checkpoint_dir: str, mode: str, handler, name: str) -> StreamingQuery:
+def start_stream(frame: DataFrame, checkpoint_dir: str, mode: str, handler, name: str) -> StreamingQuery:
+    """Pass every available micro-batch and its number to ``handler``, and wait for the end."""
     writer = (
         frame.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
@@ -110,7 +111,7 @@ def run_product_stats(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("score").alias("score_sum")
     )
     changes = stats.withColumn("mean_score", F.col("score_sum") / F.col("n_reviews"))
-    return _start(
+    return start_stream(
         changes,
         checkpoint_dir,
         "update",
@@ -135,7 +136,7 @@ def run_review_totals(
     changes = totals.select(
         "n_reviews", (F.col("score_sum") / F.col("n_reviews")).alias("mean_score")
     )
-    return _start(
+    return start_stream(
         changes,
         checkpoint_dir,
         "update",
@@ -170,7 +171,7 @@ def run_monthly_trend(
             (F.col("score_sum") / F.col("n_reviews")).alias("avg_score"),
         )
     )
-    return _start(
+    return start_stream(
         monthly,
         checkpoint_dir,
         "update",
@@ -215,7 +216,7 @@ def run_rank_products(
         )
         sinks.write_snapshot(top, out_dir, batch_id)
 
-    return _start(stats, checkpoint_dir, "complete", _read_once(publish), "rank_products")
+    return start_stream(stats, checkpoint_dir, "complete", _read_once(publish), "rank_products")
 
 
 def read_rank_products(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -244,7 +245,7 @@ def run_user_helpfulness(reviews: DataFrame, out_dir: str, checkpoint_dir: str)
         )
         sinks.write_snapshot(result.select("user_id", "user_helpfulness"), out_dir, batch_id)
 
-    return _start(groups, checkpoint_dir, "complete", _read_once(publish), "user_helpfulness")
+    return start_stream(groups, checkpoint_dir, "complete", _read_once(publish), "user_helpfulness")
 
 
 def read_user_helpfulness(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ def run_recommend_requests(
 
     with Scratch(reviews.sparkSession, "rating-groups") as tables:
         groups = tables.table(rating_groups(reviews))
-        return _start(requests, checkpoint_dir, "append", answer, "recommend_requests")
+        return start_stream(requests, checkpoint_dir, "append", answer, "recommend_requests")
 
 
 def read_recommend_answers(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -322,7 +323,7 @@ def run_trend_requests(
 
     with Scratch(reviews.sparkSession, "monthly-totals") as tables:
         monthly = tables.table(trends.monthly_totals(reviews))
-        return _start(requests, checkpoint_dir, "append", answer, "trend_requests")
+        return start_stream(requests, checkpoint_dir, "append", answer, "trend_requests")
 
 
 def read_trend_answers(spark: SparkSession, out_dir: str) -> DataFrame:
