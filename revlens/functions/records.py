@@ -39,6 +39,9 @@ KEPT_KEYS = {
 
 #: An integer: optional sign and ASCII digits.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+_ZERO_PATTERN = r"\A[+-]?0+\z"
+#: Digits of a vote count that fit a decimal after multiplication by 100.
+_WIDE_DIGITS = 36
 #: A decimal number: optional sign, digits with an optional fraction, and an
 #: optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -83,19 +86,34 @@ def line_entries(body: Column | str = "body") -> Column:
 
 def _valid_votes(value: Column) -> Column:
     parts = F.split(value, "/")
-    a = F.get(parts, 0)
-    b = F.get(parts, 1)
-    b_ok = F.coalesce(b.rlike(INTEGER_PATTERN), F.lit(False))
-    b_zero = b_ok & (b.try_cast("long") == 0)
-    a_ok = F.coalesce(a.rlike(INTEGER_PATTERN), F.lit(False))
-    return b_ok & (
-        b_zero | (a_ok & a.try_cast("long").isNotNull() & b.try_cast("long").isNotNull())
-    )
+    is_integer = lambda i: F.coalesce(F.get(parts, i).rlike(INTEGER_PATTERN), F.lit(False))
+    return is_integer(1) & (F.get(parts, 1).rlike(_ZERO_PATTERN) | is_integer(0))
 
 
 def _votes_to_pct(value: Column) -> Column:
     parts = F.split(value, "/")
-    return helpfulness_pct(F.get(parts, 0).try_cast("long"), F.get(parts, 1).try_cast("long"))
+    helpful, total = F.get(parts, 0), F.get(parts, 1)
+    counts = helpful.try_cast("long"), total.try_cast("long")
+    return (
+        F.when(total.rlike(_ZERO_PATTERN), 0)
+        .when(counts[0].isNotNull() & counts[1].isNotNull(), helpfulness_pct(*counts))
+        .otherwise(_wide_votes_to_pct(helpful, total))
+    )
+
+
+def _wide_votes_to_pct(helpful: Column, total: Column) -> Column:
+    """Percentage of integers beyond 64 bits, exact up to ``_WIDE_DIGITS`` digits.
+
+    Of longer ones only the leading digits of both decide.
+    """
+    digits = [F.regexp_replace(count, r"^[+-]?0*", "") for count in (helpful, total)]
+    left_out = F.greatest(F.lit(_WIDE_DIGITS), *map(F.length, digits)) - _WIDE_DIGITS
+    leading = [F.substring(d, F.lit(1), F.length(d) - left_out) for d in digits]
+    a, b = [F.coalesce(d.try_cast(f"decimal({_WIDE_DIGITS},0)"), F.lit(0)) for d in leading]
+    share = F.call_function("div", a * 100, b).cast("int")
+    same_sign = helpful.startswith("-") == total.startswith("-")
+    fits = a.cast("double") < 1e7 * b.cast("double")
+    return F.when(same_sign & (a >= b), 100).when(same_sign, share).when(fits, -share)
 
 
 def _has_key(raw_key: str):

@@ -363,49 +363,50 @@ def rebalance_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.rebalance(_reviews(spark, tables_dir), 4)
 
 
-def write_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_csv_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Export the Bayesian scores sorted by product id and read the file back."""
     scores = ranking.bayesian_scores(_reviews(spark, tables_dir))
-    out = work_dir(spark, "bayesian-scores-csv")
+    out = path or work_dir(spark, "bayesian-scores-csv")
     write_csv(scores, out, order_by=["product_id"])
     return read_csv(spark, out, scores.schema)
 
 
 # --- reports -----------------------------------------------------------------
+# Each replaces what is at its path; without one it writes to a new folder.
 
 
-def rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rank_report(_reviews(spark, tables_dir), work_dir(spark, "best-products"))
+def rank_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return reports.rank_report(_reviews(spark, tables_dir), path or work_dir(spark, "best-products"))
 
 
-def recommend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     reviews, user = _with_target(spark, tables_dir)
-    return reports.recommend_report(reviews, user, work_dir(spark, "recommended"))
+    return reports.recommend_report(reviews, user, path or work_dir(spark, "recommended"))
 
 
-def recommend_random_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_random_user(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     return reports.recommend_random_user(
-        _reviews(spark, tables_dir), work_dir(spark, "recommended-to-random-user"), seed=DEFAULT_SEED
+        _reviews(spark, tables_dir), path or work_dir(spark, "recommended-to-random-user"), seed=DEFAULT_SEED
     )
 
 
-def yearly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_trend_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     reviews = _reviews(spark, tables_dir)
     products = params.most_reviewed_products(reviews)
-    rows, _ = reports.yearly_trend_report(reviews, products, work_dir(spark, "trends"), *TREND_YEARS)
+    rows, _ = reports.yearly_trend_report(reviews, products, folder or work_dir(spark, "trends"), *TREND_YEARS)
     return rows
 
 
-def monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_trend_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     reviews = _reviews(spark, tables_dir)
     products = params.most_reviewed_products(reviews)
-    return reports.monthly_trend_report(reviews, products, MONTHLY_YEAR, work_dir(spark, "scores-by-month"))
+    return reports.monthly_trend_report(reviews, products, MONTHLY_YEAR, path or work_dir(spark, "scores-by-month"))
 
 
-def helpfulness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def helpfulness_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     return reports.helpfulness_report(
         _reviews(spark, tables_dir),
-        work_dir(spark, "helpful-users"),
+        path or work_dir(spark, "helpful-users"),
         REPORT_THRESHOLD,
         REPORT_LIMIT,
     )

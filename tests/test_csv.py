@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from revlens.plans import jobs
 from revlens.sources.csv import read_csv, write_csv
 
 
@@ -24,8 +25,16 @@ def test_round_trip_in_order(spark, scratch_dir):
 
 def test_null_empty_and_padded_text_differ(spark, scratch_dir):
     # Made-up ids that only exact text handling keeps apart.
-    rows = [(1, None), (2, ""), (3, " x "), (4, '"'), (5, "a,b"), (6, "\ttab")]
+    rows = [(1, None), (2, ""), (3, " x "), (4, '"'), (5, "a,b"), (6, "\ttab"), (7, "\\N"), (8, "\\\\N"), (9, "\\"), (10, "\\N\n"), (11, "N")]
     frame = spark.createDataFrame(rows, "id int, text string")
     path = os.path.join(scratch_dir, "exact.csv")
     write_csv(frame, path, order_by=["id"])
     assert [tuple(r) for r in read_csv(spark, path, frame.schema).collect()] == rows
+
+
+def test_reports_replace_what_is_at_their_path(spark, tables, scratch_dir):
+    path = os.path.join(scratch_dir, "best.csv")
+    first = jobs.rank_report(spark, tables["odd"], path).collect()
+    assert jobs.rank_report(spark, tables["small"], path).collect() != first
+    assert jobs.rank_report(spark, tables["odd"], path).collect() == first
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1

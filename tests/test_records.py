@@ -23,6 +23,12 @@ CASES = [
     ("votes -1/3", BASE.replace("3/4", "-1/3"), ("U1", 5.0, -33)),
     ("votes x/0", BASE.replace("3/4", "x/0"), ("U1", 5.0, 0)),
     ("votes 1/2/3", BASE.replace("3/4", "1/2/3"), ("U1", 5.0, 50)),
+    ("votes beyond 64 bits", BASE.replace("3/4", "99999999999999999999/2"), ("U1", 5.0, 100)),
+    ("total beyond 64 bits", BASE.replace("3/4", "1/99999999999999999999"), ("U1", 5.0, 0)),
+    ("both beyond 64 bits", BASE.replace("3/4", "-33333333333333333333/+0050000000000000000000"), ("U1", 5.0, -66)),
+    ("votes of 50 digits", BASE.replace("3/4", f"{'3' * 50}/{'4' * 50}"), ("U1", 5.0, 75)),
+    ("anything of minus 0", BASE.replace("3/4", "99999999999999999999x/-00"), ("U1", 5.0, 0)),
+    ("too low a percentage", BASE.replace("3/4", "-99999999999999999999/1"), "no_helpfulness"),
     ("votes 7", BASE.replace("3/4", "7"), "no_helpfulness"),
     ("votes 1 / 2", BASE.replace("3/4", "1 / 2"), "no_helpfulness"),
     ("no score", BASE.replace("review/score: 5.0\n", ""), "no_score"),
