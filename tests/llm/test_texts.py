@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.llm import fingerprints, licenses, lm_scoring, mixing, quality, toxicity
@@ -63,6 +64,21 @@ def test_language_model_scores(documents, odd_texts, prose):
     assert lm_scoring.score_documents(documents({}), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("block_size", [lm_scoring.BLOCK_SIZE, 300])
+def test_held_out_texts_teach_nothing(documents, odd_texts, prose, monkeypatch, block_size):
+    texts = odd_texts | {20 + i: " ".join(prose(i, 60)) for i in range(12)}
+    held_out = {100 + i: texts[20 + i] for i in range(6)} | {110: "quite new words", 111: texts[9]}
+    of = lambda some: {
+        row.doc_id: row for row in lm_scoring.score_documents(documents(some), F.col("doc_id") < 100).collect()
+    }
+    alone = of(texts)
+    monkeypatch.setattr(lm_scoring, "BLOCK_SIZE", block_size)
+    rows = of(texts | held_out)
+    assert {doc: pytest.approx(tuple(row)) for doc, row in rows.items() if doc < 100} == {d: tuple(r) for d, r in alone.items()}
+    # A copy scores as the text that was learnt.
+    assert all(rows[100 + i].score == pytest.approx(rows[20 + i].score) for i in range(6))
+
+
 def test_next_byte_chances_add_up():
     trie = lm_scoring.ContextTrie({b"ab": 3, b"b ": 2, b" a": 4})
     for window in (b"   ab", b"  ab ", b"  abb"):
