@@ -120,3 +120,20 @@ def related_products(reviews: DataFrame, limit: int = DEFAULT_RELATED, block: in
         .where(F.col("position") <= limit)
         .select("product_id", "position", "related_id", "n_common", "n_reviewers")
     )
+
+
+def score_cube(reviews: DataFrame) -> DataFrame:
+    """Review figures by product, UTC year and score, with all subtotals.
+
+    One row for every combination of the three, of any two, for every single value and
+    for everything; null marks a column that a row sums over. ``n_reviewers`` counts
+    different people, so it does not add up. Each reviewer's reviews are summed
+    first, so the eight levels are built from fewer rows.
+    """
+    levels = ("product_id", "year", "score")
+    per_user = with_calendar(reviews).groupBy(*levels, "user_id").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    return (
+        per_user.cube(*levels)
+        .agg(F.sum("n").alias("n_reviews"), F.count_distinct("user_id").alias("n_reviewers"), F.sum("total").alias("total"))
+        .select(*levels, "n_reviews", "n_reviewers", (F.col("total") / F.col("n_reviews")).alias("mean_score"))
+    )

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from revlens.operators import (
     catalogue,
+    change_points,
     helpfulness,
     history,
     neighbors,
     prediction,
     ranking,
+    reach,
     recommendation,
     rings,
     sampling,
@@ -33,6 +35,7 @@ from revlens.operators import (
 from revlens.plans import params, reports
 from revlens.session import Scratch, configure, materialize, work_dir, write_and_read
 from revlens.sources import blocks as block_source
+from revlens.sources import differences, store
 from revlens.sources.csv import read_csv, write_csv
 from revlens.functions.columns import helpfulness_pct, year_start_epoch
 from revlens.sources.reviews import (
@@ -129,6 +132,33 @@ def reviewer_state_at_request(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.reviewer_state_at_request(read_table(spark, tables_dir, "rec_requests"), loaded)
 
 
+def score_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review figures by product, year and score with all subtotals."""
+    return catalogue.score_cube(_reviews(spark, tables_dir))
+
+
+def rating_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods between lasting shifts of each product's mean score."""
+    return change_points.rating_change_points(_reviews(spark, tables_dir))
+
+
+def distinct_reviewers_any_period(spark: SparkSession, tables_dir: str, sketches_dir: str | None = None) -> DataFrame:
+    """How many people reviewed the products of each trend request, from monthly sketches.
+
+    The sketches are stored in ``sketches_dir``; ``reach.add_reviewers`` adds later months.
+    """
+    sketches_dir = sketches_dir or work_dir(spark, "monthly-reviewers")
+    reach.add_reviewers(_reviews(spark, tables_dir), sketches_dir)
+    return reach.distinct_reviewers(read_table(spark, tables_dir, "trend_requests"), reach.read_reviewers(spark, sketches_dir))
+
+
+def store_reviews_by_year(
+    spark: SparkSession, tables_dir: str, table: str = "reviews_by_year", path: str | None = None
+) -> DataFrame:
+    """Store the typed reviews by year and product, as a table of the session's catalogue."""
+    return store.store_reviews_by_year(_reviews(spark, tables_dir), table, path or work_dir(spark, "reviews-by-year"))
+
+
 def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-product activity, distinct reviewers and score spread."""
     return catalogue.product_review_summary(_reviews(spark, tables_dir))
@@ -433,6 +463,18 @@ def validate_review_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return block_source.read_quarantine(spark, out)
 
 
+def delivery_differences(spark: SparkSession, tables_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Records added, removed and unchanged since the previous delivery of each file.
+
+    The added and removed records themselves go to ``changes_dir``.
+    """
+    configure(spark)
+    with Scratch(spark, "delivery-differences") as scratch:
+        changes = scratch.table(differences.record_changes(read_table(spark, tables_dir, "review_blocks")))
+        _keep(differences.changed_records(changes), changes_dir or work_dir(spark, "changed-records"))
+        return scratch.result(differences.delivery_differences(changes))
+
+
 def refresh_report_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the tables that reports read from all delivered records.
 
