@@ -1,8 +1,7 @@
 """License notices in documents, with how much of a notice matches and where.
 
-A template is looked for where one of its words stands that no sufficient match
-can do without: a word that tells licenses apart or, in texts without such
-words, one of the longest, of which a match may miss all but one. Each place is
+Winnowed fingerprints of long templates and the telling words of short ones form an
+inverted index, which says where in a text to look for which template. Each place is
 settled by an alignment of words within a narrow band, so changed, missing and
 added words do not hide a notice. Only the words that tell licenses and their
 versions apart have to be there, and no others of their kind in between.
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import text_bytes, word_hashes, word_starts
+from revlens.llm.words import sequence_hashes, text_bytes, word_hashes, word_starts
 
 #: Words by which an alignment may drift from its start.
 BAND = 8
@@ -27,12 +26,17 @@ COVERAGE = 0.8
 
 #: Words that tell licenses apart, the most telling first.
 DECIDING = (
-    "apache mozilla mpl eclipse epl isc mit bsd 0bsd zlib boost unlicense cc0 wtfpl cddl eupl artistic ofl affero lesser "
+    "apache mozilla mpl eclipse epl isc mit bsd 0bsd zlib boost unlicense cc0 wtfpl cddl eupl artistic ofl gfdl bsl affero lesser "
     "agpl lgpl gpl agplv3 lgplv3 gplv3 gplv2 documentation attribution general cc "
-    "noncommercial noderivatives sharealike nc nd sa by clause 0 1 2 3 4 5 6 7 8 9"
+    "noncommercial noderivatives sharealike nc nd sa by clause v2 v3 0 1 2 3 4 5 6 7 8 9"
 ).split()
 #: Those of them that name another license when added to a notice.
-QUALIFYING = "affero lesser noncommercial noderivatives sharealike nc nd sa 0 1 2 3 4 5 6 7 8 9".split()
+QUALIFYING = "affero lesser noncommercial noderivatives sharealike nc nd sa v2 v3 0 1 2 3 4 5 6 7 8 9".split()
+
+#: Templates of so many words are found by fingerprints: of sequences of ``GRAM`` words, one in any ``WINNOW``.
+LONG = 21
+GRAM = 3
+WINNOW = 2
 
 LEADS = (
     "Licensed under",
@@ -101,9 +105,25 @@ for _parts, _full in {
 _FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
 _BY_FSF = "General Public License as published by the Free Software Foundation"
 
+#: Headings of license texts, and names that stand without an article.
+TITLES = {
+    "MIT": ["The MIT License (MIT)"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+}
+for _license in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+    _name, _version = _license.split("-")
+    _short = _version.removesuffix(".0")
+    TITLES[_license] += [f"{lead} {_name} v{v}" for lead in LEADS[:3] for v in {_short, _version}]
+
 #: Notices and permission texts of common licenses; a license may have several.
 TEMPLATES: dict[str, str | list[str]] = {
-    license: [f"{lead} {name}" for name in names for lead in LEADS] + [f"SPDX-License-Identifier: {license}"]
+    license: [f"{lead} {name}" for name in names for lead in LEADS]
+    + [f"SPDX-License-Identifier: {license}", f"License: {license}", f"Licensed under {license}", *TITLES.get(license, [])]
     for license, names in NAMES.items()
 } | {
     "MIT text": (
@@ -181,8 +201,27 @@ def _hashes(text: str) -> np.ndarray:
     return word_hashes(text.encode().translate(_PLAIN))
 
 
+def winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of a text and their places: of any ``WINNOW`` neighbouring sequences of words, the smallest hash.
+
+    Two texts that share ``GRAM + WINNOW - 1`` words in a row share a fingerprint.
+    """
+    hashes = sequence_hashes(words, GRAM)
+    count = len(hashes) - WINNOW + 1
+    if count < 1:
+        return hashes, np.arange(len(hashes))
+    choices = np.stack([hashes[i : i + count] for i in range(WINNOW)])
+    places = np.unique(np.arange(count) + choices.argmin(axis=0))
+    return hashes[places], places
+
+
 class TemplateIndex:
-    """Templates by words of which every sufficient match has one."""
+    """An inverted index of templates, in which every sufficient match has an entry.
+
+    Long templates are indexed by winnowed fingerprints. Their matches miss no more than one word
+    in five, so some run of four words is whole. Short ones, in which a single
+    change may touch every sequence, are indexed by their telling words.
+    """
 
     def __init__(self, templates: dict[str, str | list[str]]):
         ranks = {word: rank for rank, word in enumerate(_hashes(" ".join(DECIDING)).tolist())}
@@ -194,9 +233,13 @@ class TemplateIndex:
                 values = words.tolist()
                 # In a long text, such words are as dispensable as others unless they name a version.
                 deciding = frozenset(ranks.keys() & values)
-                if len(values) > 20:
+                if len(values) >= LONG:
                     deciding &= self.qualifying
                 template = Template(name, words, values, deciding)
+                if len(values) >= LONG:
+                    for key, place in zip(*(part.tolist() for part in winnowed(words))):
+                        self.places.setdefault(key, []).append((template, place))
+                    continue
                 if deciding:
                     places = [values.index(min(deciding, key=ranks.get))]
                 else:
@@ -213,26 +256,33 @@ class TemplateIndex:
         words = word_hashes(plain)
         if not len(words) or not len(self.hashes):
             return []
-        near = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         found = set()
-        for hit in np.flatnonzero(self.hashes[near] == words).tolist():
-            found.update(self._matches_at(words, hit))
+        for keys, places in ((words, None), winnowed(words)):
+            near = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
+            for hit in np.flatnonzero(self.hashes[near] == keys).tolist():
+                found.update(self._matches_at(words, hit if places is None else int(places[hit]), int(keys[hit])))
         if not found:
             return []
         starts = word_starts(plain)
         best: list[Match] = []
-        for matched, share, left, right, name in sorted(found, key=lambda m: (-m[0], -m[1], *m[2:])):
-            start, last = int(starts[left]), int(starts[right])
-            end = last + len(plain[last:].split(None, 1)[0])
-            if all(end <= other.start or start >= other.end for other in best):
-                best.append(Match(name, share, start, end))
-        return sorted(best, key=lambda match: match.start)
-
-    def _matches_at(self, words: np.ndarray, hit: int) -> list[tuple[int, float, int, int, str]]:
-        """Words matched, their share, the first and last of them, and the license of matches around a word."""
+        taken: list[tuple[int, int]] = []
+        for matched, share, left, right, name, own in sorted(found, key=lambda m: (-m[0], -m[1], *m[2:])):
+            # Licenses named in one sentence share its beginning, but not their names.
+            if all(right < first or own > last for first, last in taken):
+                taken.append((own, right))
+                last = int(starts[right])
+                best.append(Match(name, share, int(starts[left]), last + len(plain[last:].split(None, 1)[0])))
+        return sorted(best, key=lambda match: (match.start, match.end))
+
+    def _matches_at(self, words: np.ndarray, hit: int, key: int) -> list[tuple[int, float, int, int, str, int]]:
+        """Matches around a word that the index has under ``key``.
+
+        Each has the number of words matched, their share, the first and last of them, the license and
+        where its name starts.
+        """
         around: dict[tuple[int, int], frozenset[int]] = {}
         candidates = []
-        for template, place in self.places[int(words[hit])]:
+        for template, place in self.places[key]:
             first = max(0, hit - place - BAND)
             end = hit - place + len(template.values) + 2 * BAND
             if (first, end) not in around:
@@ -250,9 +300,13 @@ class TemplateIndex:
             matched, left, right = align(template.words, words[first:end])
             span = frozenset(words[first + left : first + right + 1].tolist())
             foreign = (span & self.qualifying) - template.deciding
-            if matched >= COVERAGE * len(template.values) and template.deciding <= span and not foreign:
+            # So few words are a notice only side by side.
+            apart = len(template.values) < 4 and right - left >= len(template.values)
+            if matched >= COVERAGE * len(template.values) and template.deciding <= span and not foreign and not apart:
                 share = matched / len(template.values)
-                found.append((matched, share, first + left, first + right, template.license))
+                own = next((i for i in range(left, right + 1) if int(words[first + i]) in template.deciding), left)
+                own = left if len(template.values) >= LONG else own
+                found.append((matched, share, first + left, first + right, template.license, first + own))
                 if first + left <= hit <= first + right:
                     best = max(best, (matched, share))
         return found

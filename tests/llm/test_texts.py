@@ -137,11 +137,39 @@ def test_license_versions_and_relatives():
         "Licensed under CC BY 4.0": "CC-BY-4.0",
         "Released under the ISC License": "ISC",
         "Distributed under the Mozilla Public License, version 2.0": "MPL-2.0",
+        "The MIT License (MIT)": "MIT",
+        "License: MIT": "MIT",
+        "Apache License Version 2.0, January 2004": "Apache-2.0",
+        "This library is licensed under LGPL 2.1": "LGPL-2.1",
+        "Licensed under the GPL v3": "GPL-3.0",
+        "released under GPL v2.0 or later": "GPL-2.0",
     }
     for notice, license in notices.items():
         assert [match.license for match in index.find(f"x y {notice}. z".encode())] == [license], notice
 
 
+def test_licenses_named_together_are_all_found():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    for notice in (
+        "SPDX-License-Identifier: MIT OR Apache-2.0",
+        "Licensed under MIT OR Apache-2.0",
+        "licensed under the MIT License or the Apache License, Version 2.0",
+    ):
+        assert [match.license for match in index.find(notice.encode())] == ["MIT", "Apache-2.0"]
+
+
+def test_long_texts_are_found_with_every_fifth_word_changed(prose):
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    names = [name for name, text in licenses.TEMPLATES.items() if isinstance(text, str) and len(text.split()) > 25]
+    for name in names:
+        if name.startswith(("MIT", "BSL", "Zlib")):
+            words = licenses.TEMPLATES[name].split()
+            words[4::5] = prose(1, len(words[4::5]))
+            found = index.find(" ".join([*prose(2, 50), *words, *prose(3, 50)]).encode())
+            assert [match.license for match in found] == [name]
+            assert 0.79 < found[0].coverage < 0.85
+
+
 def test_license_notices_with_a_word_left_out(prose):
     index = licenses.TemplateIndex(licenses.TEMPLATES)
     filler = " ".join(prose(3, 30))
