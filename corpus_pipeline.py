@@ -3,11 +3,15 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that it
 keeps, in the columns of the input; the last one returns where the tokens of
 each document lie in the training sequences. ``run`` writes every stage's
-result and reads it back for the next one.
+result and reads it back for the next one; only the last one's outlives it.
+
+Null and empty texts pass all stages. Extra columns are carried along until packing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from revlens.llm.packing import pack_documents
 from revlens.llm.prefilter import flag_probable_matches, without
 from revlens.llm.substring_dedup import remove_repeats
 from revlens.llm.toxicity import THRESHOLD, toxicity_of, train
-from revlens.session import materialize
+from revlens.session import Scratch
 
 
 def _with_text_length(docs: DataFrame) -> DataFrame:
@@ -27,10 +31,16 @@ def _with_text_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that a classifier trained on the labelled ones calls toxic."""
+    """Leave out documents that a classifier trained on the labelled ones calls toxic.
+
+    A text has to speak against itself: where many labelled documents are toxic, so that
+    even an empty text scores high, null, empty and blank texts stay. Repeated rows are
+    judged alike, so they stay or go together.
+    """
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     weights = train(docs, labels)
-    return docs.where(toxicity_of(F.col("text"), weights) < THRESHOLD)
+    without_text = spark.range(1).select(toxicity_of(F.lit(""), weights)).first()[0]
+    return docs.where(toxicity_of(F.col("text"), weights) <= max(without_text, math.nextafter(THRESHOLD, 0)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,12 +56,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document has."""
+    """Cut passages of 13 words or more that an earlier document has.
+
+    A text that was a repeat as a whole becomes empty; its row stays.
+    """
     return _with_text_length(remove_repeats(docs).select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents of each source, some of them twice, up to its share of the words."""
+    """Take documents of each source, some of them twice, up to its share of the words.
+
+    Rows of an equal id are documents of their own.
+    """
     return _with_text_length(take_mix(docs, mix_sources(docs)))
 
 
@@ -70,7 +86,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of all documents that pass the stages lie in the training sequences."""
     docs = read_documents(spark, tables_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name)
-    return docs
+    with Scratch(spark, "corpus-pipeline") as scratch:
+        for _, stage in STAGES:
+            docs = scratch.table(stage(spark, docs, tables_dir))
+        return scratch.result(docs)
