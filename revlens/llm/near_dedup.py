@@ -2,17 +2,21 @@
 
 Every document gets a signature of 128 MinHash values over its five-word
 shingles. Documents with equal shingle sets collapse to one representative.
-The representatives are dealt into regions several times: documents of one region
-share a run of signature values, each time another run. Within a region the
-signatures estimate all similarities. Out of the pairs above a lenient floor,
-several disjoint spanning forests of the most similar ones go on to be confirmed
-on full shingle sets. A crowded region is first compared in random parts.
+The representatives are sorted by their signatures several times, each time from
+another value on. The neighbours of a document in an order are those with the
+longest common prefix. Each region of an order goes as deep as it has to: four
+common values where few documents share them, more where it is crowded. Within a
+region the signatures estimate all similarities. Out of the pairs above a lenient
+floor, several disjoint spanning forests of the most similar ones go on to be
+confirmed on full shingle sets.
 
 That links most of what belongs together with a few pairs per document. What
-it leaves open are documents of one region that have other pairs, but ended up in
-different groups, such as copies that resemble only their common original. Their
-shingle sets are compared directly, all those outside the region's main group
-with the whole region, in blocks that different tasks can take.
+it leaves open are documents that share four values, but were parted by a deeper
+prefix or have other pairs, and ended up in different groups, such as copies that
+resemble only their common original. Where few documents lie outside a region's
+main group, their shingle sets are compared with the whole region. Where many do,
+such as documents that share a standard passage, only those that have one of their
+rarest shingles in common are compared, which two similar sets always have.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from revlens.llm.prefilter import probable_matches
@@ -31,10 +36,10 @@ from revlens.operators.graph import connected_components
 from revlens.session import Scratch
 
 VALUES = 128
-#: Runs of signature values that make regions, and their length.
+#: Sorted orders, and the lengths of the common prefixes that make their regions.
 ORDERS = 16
-SHARED_VALUES = 4
-#: Documents compared with each other at once, about.
+DEPTHS = (4, 8, 12, 16, 24, 32, 64)
+#: Documents compared with each other at once, about; a larger region goes deeper.
 REGION_SIZE = 1024
 #: How far the estimate may fall below the threshold: four standard deviations.
 MARGIN = 0.13
@@ -121,24 +126,48 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return signature
 
 
-def _candidates(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs ``a``, ``b`` to confirm, and documents ``a`` with other pairs in a ``region``."""
+def _regions(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each document's region in every sorted order, and the sizes of those with several.
+
+    ``root`` is the region of the shortest prefix, ``crowded`` whether it was too
+    large, so that ``region`` has a longer one.
+    """
     step = 4 * VALUES // ORDERS
-    run = F.expr(f"substring(signature, {step} * tree + 1, {4 * SHARED_VALUES})")
-    dealt = sets.select(
-        F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"),
-        "doc",
-        "lanes",
-        F.concat("signature", "signature").alias("signature"),
-    ).select(F.xxhash64("tree", run).alias("region"), "doc", "lanes")
-    sizes = scratch.table(dealt.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"))
-    crowded = sizes.where(F.col("size") > REGION_SIZE)
-    parts = F.ceil(F.col("size") / REGION_SIZE)
-    part = F.when(parts.isNotNull(), F.pmod(F.xxhash64("doc", "region"), parts)).otherwise(0)
+    prefix = lambda depth: F.xxhash64("tree", F.substring("sorted_by", 1, 4 * depth))
+    dealt = (
+        sets.withColumn("signature", F.concat("signature", "signature"))
+        .select("doc", "lanes", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+        .withColumn("sorted_by", F.expr(f"substring(signature, {step} * tree + 1, {4 * DEPTHS[-1]})"))
+        .withColumn("region", prefix(DEPTHS[0]))
+        .select("doc", "lanes", "tree", "sorted_by", "region", F.col("region").alias("root"), F.lit(False).alias("crowded"))
+    )
+    for depth in (*DEPTHS[1:], None):
+        sizes = scratch.table(dealt.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"))
+        too_large = sizes.where(F.col("size") > REGION_SIZE).select("region", F.lit(True).alias("split"))
+        if depth is None or too_large.isEmpty():
+            break
+        dealt = (
+            dealt.join(too_large, "region", "left")
+            .withColumn("region", F.when(F.col("split"), prefix(depth)).otherwise(F.col("region")))
+            .withColumn("crowded", F.col("crowded") | F.col("split").isNotNull())
+            .drop("split")
+        )
+    return dealt.drop("tree", "sorted_by"), sizes
+
+
+def _candidates(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``a``, ``b`` to confirm, and documents ``a`` with other pairs in a ``region``.
+
+    Documents whose equals beyond the deepest prefix are still too many are compared
+    in random parts, which differ from order to order.
+    """
+    dealt, sizes = _regions(sets, scratch)
+    parts = sizes.where(F.col("size") > REGION_SIZE).select("region", F.ceil(F.col("size") / REGION_SIZE).alias("parts"))
+    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc", "region"), "parts")).otherwise(0)
     shared = (
         probable_matches(dealt, "region", sizes.select("region"))
-        .join(F.broadcast(crowded), "region", "left")
-        .select("region", part.alias("part"), parts.isNotNull().alias("crowded"), "doc", "lanes")
+        .join(parts, "region", "left")
+        .select("region", part.alias("part"), (F.col("crowded") | F.col("parts").isNotNull()).alias("crowded"), "doc", "lanes")
     )
     floor = int((percent / 100 - MARGIN) * VALUES)
 
@@ -151,7 +180,7 @@ def _candidates(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
                 chosen, others = spanning_pairs(lanes[start:end], floor) if end - start > 1 else ([], [])
                 left += [docs[start + a] for a, _ in chosen]
                 right += [docs[start + b] for _, b in chosen]
-                others = range(end - start) if crowds[start] else others
+                others = [] if crowds[start] else others
                 open_docs += [docs[start + i] for i in others]
                 open_regions += [keys[start, 0]] * len(others)
             found = np.array([left, right], np.int64).reshape(2, -1)
@@ -162,11 +191,13 @@ def _candidates(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "region"])
 
-    return (
+    found = (
         shared.repartition("region", "part")
         .sortWithinPartitions("region", "part")
         .mapInArrow(pairs, "a long, b long, region long")
     )
+    parted = dealt.where("crowded").select(F.col("doc").alias("a"), F.lit(None).cast("long").alias("b"), F.col("root").alias("region"))
+    return found.union(parted)
 
 
 def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -268,52 +299,110 @@ def _join_open_groups(
     """``components`` with the links that regions of several groups still hide."""
     members = scratch.table(
         left_open.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-            "region", "doc", F.coalesce("component", "doc").alias("component")
+            "region", "doc", F.coalesce("component", "doc").alias("component"), F.lit(True).alias("leads")
         )
     )
-    unsettled = scratch.table(
+    unsettled = scratch.table(_unsettled(members))
+    if unsettled.isEmpty():
+        return components
+    links = _links_between_groups(docs, members, unsettled.where("rows = 1"), percent, scratch)
+    scattered = members.join(unsettled.where("rows > 1"), "region", "left_semi").select("doc", "component").distinct()
+    if not scattered.isEmpty():
+        sharing = scratch.table(_by_rare_shingles(docs, scattered, percent, scratch))
+        links = links.union(_links_between_groups(docs, sharing, _unsettled(sharing), percent, scratch))
+    return connected_components(components.toDF("a", "b").union(links), scratch)
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The regions with several groups, and how many blocks their comparison takes.
+
+    Every link between groups has an end outside the ``main`` group, and one that
+    ``leads``. The fewer of those are compared with the whole region.
+    """
+    return (
         members.groupBy("region", "component")
-        .agg(F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), F.count_if("leads").alias("leading"))
         .groupBy("region")
-        .agg(F.max_by("component", "size").alias("main"), F.sum("size").alias("all"), F.max("size").alias("largest"))
-        .where("all > largest")
+        .agg(
+            F.max_by("component", "size").alias("main"),
+            F.sum("size").alias("all"),
+            (F.sum("size") - F.max("size")).alias("outside"),
+            F.sum("leading").alias("leading"),
+        )
+        .where("outside > 0 AND leading > 0")
         .select(
             "region",
             "main",
-            F.ceil((F.col("all") - F.col("largest")) / REGION_SIZE).alias("rows"),
+            (F.col("leading") < F.col("outside")).alias("by_lead"),
+            F.ceil(F.least("leading", "outside") / REGION_SIZE).alias("rows"),
             F.ceil(F.col("all") / REGION_SIZE).alias("columns"),
         )
     )
-    if unsettled.isEmpty():
-        return components
+
+
+def _by_rare_shingles(docs: DataFrame, members: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The documents once for each of their rarest shingles that others have too, as ``region``.
+
+    Two sets that are similar enough share a shingle among the rarest of the larger
+    set and the still fewer rarest of the smaller one, with which it ``leads``.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(text_bytes(batch.column("text"))):
+                found = shingle_set(text).view(np.int64)
+                columns = [np.full(len(found), batch.column(name)[row].as_py()) for name in ("doc", "component")]
+                columns += [np.full(len(found), len(found)), found]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "component", "n", "region"])
+
+    texts = _texts(docs, members.select("doc")).join(members, "doc").select("doc", "component", "text")
+    every = scratch.table(texts.mapInArrow(shingles, "doc long, component long, n long, region long"))
+    common = every.groupBy("region").agg(F.count("*").alias("uses")).where("uses > 1")
+    alone = F.col("n") - F.count("*").over(W.partitionBy("doc"))
+    place = alone + F.row_number().over(W.partitionBy("doc").orderBy("uses", "region"))
+    return (
+        every.join(common, "region")
+        .withColumn("place", place)
+        .where(F.expr(f"place <= n - ({percent} * n + 99) div 100 + 1"))
+        .withColumn("leads", F.expr(f"place <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1"))
+        .select("region", "doc", "component", "leads")
+    )
+
+
+def _links_between_groups(
+    docs: DataFrame, members: DataFrame, unsettled: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
+    """Pairs of groups ``a``, ``b`` that a link between two of their documents joins.
+
+    The work is dealt in blocks, so that several tasks can share a region.
+    """
     members = scratch.table(members.join(unsettled, "region"))
     place = F.xxhash64("doc", "region")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    outside = members.where("component != main").select(
-        "region", F.pmod(place, "rows").alias("row"), every("columns").alias("column"), "doc", "component", F.lit(True).alias("outside")
+    chosen = members.where("if(by_lead, leads, component != main)").select(
+        "region", F.pmod(place, "rows").alias("row"), every("columns").alias("column"), "doc", "component", F.lit(True).alias("chosen")
     )
     whole = members.select(
-        "region", every("rows").alias("row"), F.pmod(place, "columns").alias("column"), "doc", "component", F.lit(False).alias("outside")
+        "region", every("rows").alias("row"), F.pmod(place, "columns").alias("column"), "doc", "component", F.lit(False).alias("chosen")
     )
 
     def compare(block: pa.Table) -> pa.Table:
         sets = [shingle_set(text) for text in text_bytes(block.column("text").combine_chunks())]
         groups = block.column("component").to_numpy()
-        is_outside = block.column("outside").to_numpy()
-        left, right = np.flatnonzero(is_outside), np.flatnonzero(~is_outside)
+        is_chosen = block.column("chosen").to_numpy()
+        left, right = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
         similar = similar_sets([sets[i] for i in left], [sets[i] for i in right], percent)
         similar &= groups[left][:, None] != groups[right]
         a, b = np.nonzero(similar)
         links = np.unique(np.stack([groups[left[a]], groups[right[b]]], axis=1), axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    links = (
-        outside.union(whole)
+    return (
+        chosen.union(whole)
         .join(_texts(docs, members.select("doc")), "doc")
         .groupBy("region", "row", "column")
         .applyInArrow(compare, "a long, b long")
     )
-    return connected_components(components.toDF("a", "b").union(links), scratch)
 
 
 def similar_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:

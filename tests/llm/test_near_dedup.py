@@ -72,6 +72,22 @@ def test_copies_that_resemble_only_their_original(documents, prose):
     assert {row.component_id for row in rows} == {0}
 
 
+def test_a_shared_passage_compares_few_sets(documents, prose, monkeypatch):
+    passage = prose(1, 200)
+    texts = {doc: " ".join(passage + prose(1000 + doc // 2 * 2, 90) + [f"w{doc}"]) for doc in range(3000)}
+    compared = []
+    link = near_dedup._links_between_groups
+
+    def counted(docs, members, unsettled, percent, scratch):
+        compared.append(members.join(unsettled, "region").count())
+        return link(docs, members, unsettled, percent, scratch)
+
+    monkeypatch.setattr(near_dedup, "_links_between_groups", counted)
+    rows = near_dedup.near_duplicates(documents(texts)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {doc: doc // 2 * 2 for doc in texts}
+    assert sum(compared) < len(texts)
+
+
 def test_groups_do_not_depend_on_partitions(spark, documents, prose):
     texts = edited_copies(prose, 12)
     before = spark.conf.get("spark.sql.shuffle.partitions")
