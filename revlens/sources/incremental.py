@@ -34,9 +34,10 @@ LOG_SCHEMA = (
 )
 
 
-def _log_rows(delivery: DataFrame) -> DataFrame:
+def _log_rows(delivery: DataFrame, *more: str) -> DataFrame:
     parsed = parse_blocks(delivery)
     return parsed.select(
+        *more,
         *SOURCE_COLUMNS,
         F.col("reason").isNull().alias("parsed"),
         *[
@@ -56,6 +57,23 @@ def apply_delivery(spark: SparkSession, delivery: DataFrame, state_dir: str, del
     ).write.mode("overwrite").parquet(f"{state_dir}/progress/delivery={delivery_id}")
 
 
+def apply_deliveries(spark: SparkSession, rows: DataFrame, state_dir: str) -> None:
+    """Merge a backlog of deliveries in one job, with the same outcome as one after the other.
+
+    ``rows`` are ``review_blocks`` rows with a further column ``delivery``, the id of
+    the delivery that each came with. Every delivery gets its own part of the log
+    and its own progress entry; other deliveries stay untouched.
+    """
+    log = _log_rows(rows, "delivery").hint("rebalance", "delivery")
+    _overwrite_deliveries(log, f"{state_dir}/log")
+    committed = rows.select("delivery").distinct().coalesce(1).withColumn("committed_at", F.current_timestamp())
+    _overwrite_deliveries(committed, f"{state_dir}/progress")
+
+
+def _overwrite_deliveries(frame: DataFrame, path: str) -> None:
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(path)
+
+
 def committed_deliveries(spark: SparkSession, state_dir: str) -> set[str]:
     """Ids of the deliveries already merged."""
     path = f"{state_dir}/progress"
