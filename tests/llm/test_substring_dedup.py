@@ -9,6 +9,7 @@ import pytest
 
 from revlens.llm import substring_dedup
 from revlens.llm.fm_index import FMIndex
+from revlens.session import Scratch
 
 
 def cut_by_brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int, list[str]]]:
@@ -47,6 +48,24 @@ def test_null_ids_and_empty_tables(documents, prose):
     assert substring_dedup.remove_repeats(documents({})).count() == 0
 
 
+def test_texts_that_share_only_short_phrases_are_not_searched(spark, documents, prose):
+    class Kept(Scratch):
+        tables = []
+
+        def table(self, frame):
+            self.tables.append(super().table(frame))
+            return self.tables[-1]
+
+    texts = {}
+    for doc in range(40):
+        own = [f"{word}{doc}x{i}" for i, word in enumerate(prose(doc, 60))]
+        texts[doc] = " ".join(" ".join(own[i : i + 6]) + " at the same time" for i in range(0, 60, 6))
+    with Kept(spark, "phrases") as scratch:
+        docs = documents(texts).selectExpr("CAST(doc_id AS long) AS doc", "text")
+        assert substring_dedup.repeated_windows(docs, scratch).count() == 0
+        assert [table.count() for table in scratch.tables if "words" in table.columns] == [0]
+
+
 def test_index_finds_all_places():
     rng = np.random.default_rng(0)
     text = np.append(rng.integers(1, 4, 400), 0)
