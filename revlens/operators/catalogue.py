@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.neighbors import Store
 from revlens.operators.trends import with_calendar
+from revlens.session import materialize
 
 #: Related products listed for each product.
 DEFAULT_RELATED = 20
-#: Products of one user that a single join key holds.
+#: Products of one user in a row.
 USER_BLOCK = 1000
+#: Pairs of products that one group of products gives, about, and that are counted at a time.
+GROUP_PAIRS = 10_000_000
+COUNTED_PAIRS = 2_000_000
 
 
 def product_review_summary(reviews: DataFrame) -> DataFrame:
@@ -82,46 +91,83 @@ def reviewer_activity_by_month(reviews: DataFrame) -> DataFrame:
     return with_calendar(reviews).groupBy("user_id", "year", "month").agg(F.count("*").alias("n_reviews"))
 
 
-def related_products(reviews: DataFrame, limit: int = DEFAULT_RELATED, block: int = USER_BLOCK) -> DataFrame:
+def related_products(
+    reviews: DataFrame, limit: int = DEFAULT_RELATED, block: int = USER_BLOCK, store: Store = materialize
+) -> DataFrame:
     """The products that most of a product's reviewers also reviewed.
 
     Columns: ``product_id, position, related_id, n_common`` (reviewers of both)
     and ``n_reviewers`` of the related product. Ties go to the product with
-    fewer reviewers, then to the smaller id. A heavy reviewer's products are
-    dealt to blocks and paired block by block, so that no task pairs them all;
-    each pair is counted once and then listed from both sides.
+    fewer reviewers, then to the smaller id. Products are dealt to groups, and
+    each group gets all products of everybody who reviewed one of its own. So
+    pairs are counted where they arise, and only the listed ones are shuffled.
+    A heavy reviewer's products travel in rows of about ``block``.
     """
     reviewed = reviews.select("user_id", "product_id").distinct()
-    blocks = reviewed.groupBy("user_id").agg(F.ceil(F.count("*") / F.lit(block)).alias("n_blocks"))
-    dealt = reviewed.join(blocks, "user_id").select(
-        "user_id",
-        "product_id",
-        F.pmod(F.xxhash64("product_id"), "n_blocks").alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"),
-    )
-    left = dealt.select("user_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("product_id").alias("a"))
-    right = dealt.select("user_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("product_id").alias("b"))
-    common = (
-        left.join(right, ["user_id", "i", "j"])
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_common"))
-    )
-    sides = F.array(
-        F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_id")),
-        F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_id")),
+    # The numbers follow the order of ties.
+    products = store(
+        reviewed.groupBy("product_id")
+        .agg(F.count("*").alias("n_reviewers"))
+        .orderBy("n_reviewers", "product_id")
+        .withColumn("product", F.monotonically_increasing_id())
     )
-    reviewers = reviewed.groupBy(F.col("product_id").alias("related_id")).agg(F.count("*").alias("n_reviewers"))
-    best = Window.partitionBy("product_id").orderBy(F.desc("n_common"), "n_reviewers", "related_id")
+    numbered = store(reviewed.join(products, "product_id").select("user_id", "product"))
+    several = numbered.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1 AND user_id IS NOT NULL")
+    pairs = several.agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0))).first()[0]
+    groups = max(1, math.ceil(pairs / GROUP_PAIRS))
+    owned = numbered.join(several, "user_id").withColumn("group", F.pmod("product", F.lit(groups)))
+    part = F.pmod(F.xxhash64("product"), F.ceil(F.col("n") / F.lit(block)))
+    lists = owned.groupBy("user_id", part.alias("part")).agg(F.collect_list("product").alias("products"))
+    sent = owned.select("user_id", "group").distinct().join(lists, "user_id")
+
+    def count(group: pa.Table) -> pa.Table:
+        users = group.column("user_id").combine_chunks().dictionary_encode().indices.to_numpy()
+        lists = group.column("products").combine_chunks()
+        own = group.column("group")[0].as_py()
+        found = _most_common(np.repeat(users, lists.value_lengths()), lists.flatten().to_numpy(), groups, own, limit)
+        return pa.table(found, ["product", "related", "position", "n_common"])
+
+    best = sent.groupBy("group").applyInArrow(count, "product long, related long, position int, n_common long")
     return (
-        common.select(F.inline(sides), "n_common")
-        .join(reviewers, "related_id")
-        .withColumn("position", F.row_number().over(best))
-        .where(F.col("position") <= limit)
+        best.join(products.select("product", "product_id"), "product")
+        .join(products.select(F.col("product").alias("related"), F.col("product_id").alias("related_id"), "n_reviewers"), "related")
         .select("product_id", "position", "related_id", "n_common", "n_reviewers")
     )
 
 
+def _most_common(users: np.ndarray, products: np.ndarray, groups: int, own: int, limit: int) -> list[np.ndarray]:
+    """For each product of group ``own``, those that most of its users also have.
+
+    ``users`` and ``products`` are equally long and hold each pair once. Returns
+    the product, the other one, its position and the number of common users.
+    """
+    order = np.argsort(users, kind="stable")
+    users, products = users[order], products[order]
+    sizes = np.bincount(users)
+    first = np.cumsum(sizes) - sizes
+    names, numbers = np.unique(products, return_inverse=True)
+    mine = np.flatnonzero(products % groups == own)
+    mine = mine[np.argsort(numbers[mine], kind="stable")]
+    # Count some products at a time, each as a whole.
+    before = np.cumsum(sizes[users[mine]]) - sizes[users[mine]]
+    starts = np.flatnonzero(np.diff(numbers[mine], prepend=-1))
+    cuts = starts[1:][np.diff(before[starts] // COUNTED_PAIRS) > 0]
+    found = []
+    for some in np.split(mine, cuts):
+        lengths = sizes[users[some]]
+        ends = np.cumsum(lengths)
+        others = np.repeat(first[users[some]] - ends + lengths, lengths) + np.arange(ends[-1])
+        keys, common = np.unique(np.repeat(numbers[some], lengths) * len(names) + numbers[others], return_counts=True)
+        product, other = np.divmod(keys, len(names))
+        product, other, common = (column[product != other] for column in (product, other, common))
+        order = np.lexsort((other, -common, product))
+        product, other, common = product[order], other[order], common[order]
+        position = np.arange(len(product)) - np.searchsorted(product, product) + 1
+        listed = position <= limit
+        found.append((names[product[listed]], names[other[listed]], position[listed].astype(np.int32), common[listed]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def score_cube(reviews: DataFrame) -> DataFrame:
     """Review figures by product, UTC year and score, with all subtotals.
 

@@ -166,7 +166,8 @@ def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that share most reviewers with each product, for catalogue pages."""
-    return catalogue.related_products(_reviews(spark, tables_dir))
+    with Scratch(spark, "related-products") as scratch:
+        return scratch.result(catalogue.related_products(_reviews(spark, tables_dir), store=scratch.table))
 
 
 def helpfulness_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,33 @@ def test_related_products_do_not_depend_on_blocks(spark, tables):
     )
 
 
+def test_related_products_equal_direct_counts(spark, monkeypatch):
+    # Made-up reviews: u0 reviewed everything, some rows repeat, some lack an id.
+    rows = [(f"u{i}", f"p{j}") for i in range(12) for j in range(15) if i == 0 or (i * j + i + j) % 4 == 0]
+    rows += rows[:5] + [(None, "p1"), (None, "p2"), ("u3", None), ("alone", "only")]
+    people = {}
+    for user, product in rows:
+        people.setdefault(product, set()).add(user)
+    expected = []
+    for product in people.keys() - {None}:
+        common = {other: len((people[product] & people[other]) - {None}) for other in people.keys() - {None, product}}
+        order = sorted((-n, len(people[other]), other) for other, n in common.items() if n)
+        expected += [(product, i, other, -n, size) for i, (n, size, other) in enumerate(order[:6], 1)]
+    reviews = spark.createDataFrame(rows, "user_id string, product_id string")
+    for pairs in (catalogue.GROUP_PAIRS, 50):
+        monkeypatch.setattr(catalogue, "GROUP_PAIRS", pairs)
+        assert sorted(map(tuple, catalogue.related_products(reviews, 6, block=4).collect())) == sorted(expected)
+    assert catalogue.related_products(reviews.where("false")).count() == 0
+
+
+def test_related_products_in_small_portions(monkeypatch):
+    users = np.repeat(np.arange(6), 5)
+    products = np.array([(i + j * (i + 1)) % 11 for i in range(6) for j in range(5)])
+    whole = catalogue._most_common(users, products, 2, 1, 3)
+    monkeypatch.setattr(catalogue, "COUNTED_PAIRS", 7)
+    assert all(map(np.array_equal, whole, catalogue._most_common(users, products, 2, 1, 3)))
+
+
 def test_refreshed_tables(spark, tables, scratch_dir):
     blocks = read_table(spark, tables["odd"], "review_blocks")
     scores = jobs.refresh_report_tables(spark, tables["odd"], scratch_dir + "/tables")
