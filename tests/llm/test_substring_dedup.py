@@ -66,6 +66,27 @@ def test_texts_that_share_only_short_phrases_are_not_searched(spark, documents,
         assert [table.count() for table in scratch.tables if "words" in table.columns] == [0]
 
 
+def test_runs_of_equal_words_are_one_segment():
+    text = b"one two three four five six " + b"so it goes " * 400 + b"and then it ends here for good"
+    found = substring_dedup.segments_of(text, np.array([len(text.split())]))
+    joined = substring_dedup.join_runs(found)
+    assert len(found.anchors) > 390 and len(joined.anchors) < 30
+    assert joined.starts[0] == 0 and joined.ends[-1] == len(text.split()) - 12
+    assert (joined.starts[1:] == joined.ends[:-1]).all()
+
+
+def test_copies_do_not_crowd_an_anchor(documents, prose, monkeypatch):
+    def no_rows(batches):
+        assert sum(batch.num_rows for batch in batches) == 0
+        return iter(())
+
+    monkeypatch.setattr(substring_dedup, "ANCHOR_LIMIT", 20)
+    monkeypatch.setattr(substring_dedup, "_single_windows", no_rows)
+    text = " ".join(prose(1, 40))
+    rows = substring_dedup.remove_repeats(documents({doc: text for doc in range(50)})).collect()
+    assert sorted((row.doc_id, row.n_removed) for row in rows) == [(0, 0)] + [(doc, 40) for doc in range(1, 50)]
+
+
 def test_index_finds_all_places():
     rng = np.random.default_rng(0)
     text = np.append(rng.integers(1, 4, 400), 0)
