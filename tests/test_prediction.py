@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import catalogue, prediction, recommendation
 from revlens.plans import jobs
-from revlens.session import checkpoint_root
+from revlens.session import Scratch, checkpoint_root
 from revlens.sources.blocks import ingest_review_blocks, latest_records
 from revlens.sources.reviews import load_reviews, read_table
 
@@ -104,3 +104,24 @@ def test_rejected_requests_are_written(spark, tables, scratch_dir):
     rejected = spark.read.parquet(scratch_dir + "/users").collect()
     assert sorted(r.request_id for r in rejected) == sorted(r.request_id for r in requests if r.user_id not in users)
     assert "unknown_products" in spark.read.parquet(scratch_dir + "/products").columns
+
+
+def test_held_out_predictions_store_no_neighbor_table(spark, monkeypatch):
+    n = 60
+    before = [("popular", f"U{i:02}", i % 5 + 1.0) for i in range(n)] + [("rare", "U07", 2.0)]
+    after = [("rare", f"U{i:02}", 3.0) for i in range(n)]
+    schema = "product_id string, user_id string, score double"
+    stored, table = [], Scratch.table
+
+    def counted(scratch, frame):
+        stored.append(table(scratch, frame))
+        return stored[-1]
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    # The tables are kept, so that their rows can be counted.
+    monkeypatch.setattr(Scratch, "__exit__", lambda *_: None)
+    found = prediction.held_out_predictions(
+        spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)
+    )
+    assert found.count() == found.where("prediction IS NOT NULL").count() == n - 1
+    assert max(frame.count() for frame in stored) < n * (n - 1)
